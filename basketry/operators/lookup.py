@@ -1,0 +1,22 @@
+"""Joining a small lookup table without guessing at its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Lookups at or below this many rows are broadcast to every task; larger ones
+#: are left to the planner (sort-merge or adaptive broadcast at run time).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The row count of a Parquet lookup is answered from file footers, so the
+    check is cheap; a lookup that grows past the limit silently falls back to
+    a shuffled join instead of overwhelming executor memory.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
