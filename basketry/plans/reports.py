@@ -17,6 +17,7 @@ from basketry.operators import lines as L
 from basketry.operators import overview as O
 from basketry.operators import products as P
 from basketry.operators import rfm as R
+from basketry.operators import segments as S
 from basketry.plans import tables as T
 
 
@@ -258,3 +259,63 @@ def active_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_days_density(spark: SparkSession, folder: str) -> DataFrame:
     return D.density_curve(C.customer_activity(_window(spark, folder)), "active_days", 200, 30)
+
+
+# --- segmentation ----------------------------------------------------------
+
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_customers(_rfm(spark, folder))
+
+
+def segment_customers_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_customers_scaled(_rfm(spark, folder))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_summary(S.segment_customers(_rfm(spark, folder)))
+
+
+def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_sizes(S.segment_customers(_rfm(spark, folder)))
+
+
+def scaled_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return S.scaled_segment_profile(S.segment_customers_scaled(_rfm(spark, folder)))
+
+
+def label_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return S.label_segments(S.segment_customers(_rfm(spark, folder)), T.segment_personas(spark, folder))
+
+
+def segment_metrics_long(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_metrics_long(S.segment_summary(S.segment_customers(_rfm(spark, folder))))
+
+
+def segment_persona_report(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_persona_report(S.segment_customers(_rfm(spark, folder)), T.segment_personas(spark, folder))
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return S.elbow_curve(_rfm(spark, folder))
+
+
+def silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return S.silhouette_curve(_rfm(spark, folder))
+
+
+def k_selection_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return S.k_selection_sweep(_rfm(spark, folder))
+
+
+def kmeans_quantile_seeded(spark: SparkSession, folder: str) -> DataFrame:
+    return S.kmeans_quantile_seeded(_rfm(spark, folder))
+
+
+def silhouette_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return S.silhouette_estimate(_rfm(spark, folder))
+
+
+def segments_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    lines = T.invoice_lines(spark, folder)
+    windows = T.report_windows(spark, folder)
+    return S.segments_by_window(R.rfm_by_window(lines, windows), windows)

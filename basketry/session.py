@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Times are zone-less (TIMESTAMP_NTZ), so the
@@ -42,10 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example on the cluster's distributed file system)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors (for example on the cluster's distributed file system)"
+            )
+        # A single-machine session has no shared storage to name; a fresh
+        # private folder is as reliable as the machine itself.
+        configured = tempfile.mkdtemp(prefix="basketry-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
