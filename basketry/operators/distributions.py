@@ -80,7 +80,7 @@ def density_curve(values: DataFrame, col: str, points: int = 200, bins: int = 30
         "x_i", "w", lo.alias("lo"),
         ((hi - lo) / F.lit(float(points - 1))).alias("step"),
         (sd * F.pow(n, F.lit(-0.2))).alias("h"),
-    )
+    ).filter(F.col("h") > 0)
     contrib = staged.select(
         F.posexplode(F.transform(
             F.sequence(F.lit(0), F.lit(points - 1)),
