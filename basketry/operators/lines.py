@@ -51,6 +51,27 @@ def default_range(lines: DataFrame) -> tuple[Column, Column]:
     return start, end
 
 
+def in_range(ts: Column, lo_date: Column, hi_date: Column, whole_end_day: bool = False,
+             pushable: bool = True) -> Column:
+    """``lo 00:00 <= ts <= hi 00:00`` (or ``< hi + 1 day`` with ``whole_end_day``).
+
+    With ``pushable`` the test is two comparisons, which a Parquet scan of a
+    typed table can use to skip row groups.  Otherwise it is written as
+    ``|ts - mid| <= half`` so that a computed ``ts`` (such as text parsed on
+    the fly) is evaluated once per row instead of twice; the two forms are
+    equal because the range is whole days, so ``half`` is a whole number of
+    half days.
+    """
+    lo = lo_date.cast("timestamp_ntz")
+    if whole_end_day:
+        return (ts >= lo) & (ts < F.date_add(hi_date, 1).cast("timestamp_ntz"))
+    hi = hi_date.cast("timestamp_ntz")
+    if pushable:
+        return (ts >= lo) & (ts <= hi)
+    half = (hi - lo) / 2
+    return F.abs(ts - (lo + half)) <= half
+
+
 def filter_dates(lines: DataFrame, start: DateLike | None = None,
                  end: DateLike | None = None, whole_end_day: bool = False) -> DataFrame:
     """Keep lines with ``start 00:00 <= invoice_ts <= end 00:00``.
@@ -62,14 +83,10 @@ def filter_dates(lines: DataFrame, start: DateLike | None = None,
     default_start, default_end = (None, None)
     if start is None or end is None:
         default_start, default_end = default_range(lines)
-    lo = (_as_date(start) if start is not None else default_start).cast("timestamp_ntz")
-    hi_date = _as_date(end) if end is not None else default_end
-    ts = F.col("invoice_ts")
-    if whole_end_day:
-        upper = ts < F.date_add(hi_date, 1).cast("timestamp_ntz")
-    else:
-        upper = ts <= hi_date.cast("timestamp_ntz")
-    return lines.filter((ts >= lo) & upper)
+    lo = _as_date(start) if start is not None else default_start
+    hi = _as_date(end) if end is not None else default_end
+    literal = all(v is not None and not isinstance(v, Column) for v in (start, end))
+    return lines.filter(in_range(F.col("invoice_ts"), lo, hi, whole_end_day, pushable=literal))
 
 
 def window_lines(lines: DataFrame) -> DataFrame:

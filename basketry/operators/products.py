@@ -202,13 +202,13 @@ def product_scorecard(lines: DataFrame, start=None, end=None,
     windowed sums are conditional.  One scan and one shuffle replace the five
     aggregates and four joins of assembling the separate tables.
     """
-    from basketry.operators.lines import _as_date
+    from basketry.operators.lines import _as_date, in_range
 
     d0, d1 = default_range(lines)
-    lo = (_as_date(start) if start is not None else d0).cast("timestamp_ntz")
-    hi = (_as_date(end) if end is not None else d1).cast("timestamp_ntz")
+    lo = _as_date(start) if start is not None else d0
+    hi = _as_date(end) if end is not None else d1
     ts, q = F.col("invoice_ts"), F.col("quantity")
-    inside = F.coalesce((ts >= lo) & (ts <= hi), F.lit(False))
+    inside = F.coalesce(in_range(ts, lo, hi, pushable=False), F.lit(False))
     sales = line_sales()
     agg = _described(lines).groupBy("description").agg(
         F.count_if(inside).alias("window_lines"),
