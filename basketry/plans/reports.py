@@ -31,9 +31,24 @@ def _rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- lines -----------------------------------------------------------------
 
+def _job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one job run, inside the shared checkpoint folder."""
+    import uuid
+
+    from basketry.session import checkpoint_dir
+    return f"{checkpoint_dir(spark)}/jobs/{name}-{uuid.uuid4().hex}"
+
+
 def load_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed invoice lines, one per raw row."""
-    return T.invoice_lines(spark, folder)
+    """Publish the typed invoice lines (one per raw row) and return the published table."""
+    import logging
+
+    from basketry.plans import jobs
+    out = _job_folder(spark, "invoice_lines")
+    stats = jobs.load_invoice_lines(spark, folder, out)
+    logging.getLogger("basketry").info("typed %d lines, %d without a parseable time",
+                                       stats["rows"], stats["null_times"])
+    return jobs.read_typed_lines(spark, out)
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +102,9 @@ def best_by_monetary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
-    return R.rfm_leaderboards(_rfm(spark, folder))
+    """Publish the full RFM table and the three five-customer boards; return the boards."""
+    from basketry.plans import jobs
+    return jobs.rfm_leaderboards(spark, folder, _job_folder(spark, "rfm_leaderboards"))
 
 
 def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +260,9 @@ def profit_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
-    lines = T.invoice_lines(spark, folder)
-    return O.dashboard_overview(lines, L.window_lines(lines))
+    """Write every chart table of the default-range dashboard; return the headline row."""
+    from basketry.plans import jobs
+    return jobs.dashboard(spark, folder, _job_folder(spark, "dashboard"))
 
 
 # --- distributions ---------------------------------------------------------
@@ -319,3 +337,13 @@ def segments_by_window(spark: SparkSession, folder: str) -> DataFrame:
     lines = T.invoice_lines(spark, folder)
     windows = T.report_windows(spark, folder)
     return S.segments_by_window(R.rfm_by_window(lines, windows), windows)
+
+
+def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the segmentation job (diagnostics, segment tables, merge) and return the segments table."""
+    from basketry.plans import jobs
+    out = _job_folder(spark, "customer_segmentation")
+    jobs.customer_segmentation(spark, folder, out)
+    from basketry.streaming.keyed_table import KeyedTable
+    table = KeyedTable(spark, f"{out}/segments", ["customer_id"]).read()
+    return table.select("customer_id", "recency", "frequency", "monetary", "cluster", "persona", "action")
