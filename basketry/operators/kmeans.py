@@ -48,7 +48,7 @@ class Clustering:
     inertia: float
     k: int
     steps: int
-    #: Points with the unrenumbered ``cluster_<k>`` of every k fitted together.
+    #: All points fitted together, with ``group`` and the unrenumbered ``cluster``.
     shared: DataFrame | None = None
 
 
@@ -59,76 +59,104 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return lab.astype(np.int32), d[np.arange(len(x)), lab]
 
 
-def _assign_fn(features: list[str], state: dict[int, list[list[float]]]):
-    ks = sorted(state)
-    cs = [np.asarray(state[k], dtype=np.float64) for k in ks]
+def _schema(points: DataFrame, cols: list[str]) -> str:
+    types = dict(points.dtypes)
+    return ", ".join(f"`{c}` {types[c]}" for c in cols)
+
+
+def _by_group(pdf: pd.DataFrame, centres: dict[int, np.ndarray]):
+    """Split a batch by group and pair each part with its group's centres."""
+    for g, part in pdf.groupby("group", sort=False):
+        c = centres.get(int(g))
+        if c is not None:
+            yield part, c
+
+
+def _step(points: DataFrame, features: list[str], state: dict[int, list[list[float]]]) -> dict:
+    """One assignment + update for every group at once: exact mean per (group, cluster).
+
+    Assignment runs in NumPy inside each task; the update is one
+    ``groupBy(group, cluster)`` with exact decimal sums after a map-side
+    partial aggregate.
+    """
+    centres = {g: np.asarray(c, dtype=np.float64) for g, c in state.items()}
 
     def assign(batches):
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=np.float64)
             parts = []
-            for k, c in zip(ks, cs):
-                lab, _ = _nearest(x, c)
-                out = pdf[features].copy()
-                out["k"] = np.int32(k)
+            for part, c in _by_group(pdf, centres):
+                lab, _ = _nearest(part[features].to_numpy(dtype=np.float64), c)
+                out = part[["group", *features]].copy()
                 out["cluster"] = lab
                 parts.append(out)
-            yield pd.concat(parts, ignore_index=True)
-
-    return assign
-
-
-def _schema(points: DataFrame, cols: list[str]) -> str:
-    types = dict(points.dtypes)
-    return ", ".join(f"`{c}` {types[c]}" for c in cols)
-
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
-def _step(points: DataFrame, features: list[str], state: dict[int, list[list[float]]]) -> dict:
-    """One assignment + update for every k at once: exact (size, mean) per (k, cluster)."""
-    schema = _schema(points, features) + ", k int, cluster int"
-    long = points.select(*features).mapInPandas(_assign_fn(features, state), schema)
+    schema = _schema(points, ["group", *features]) + ", cluster int"
+    long = points.select("group", *features).mapInPandas(assign, schema)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(f).cast(_EXACT)).alias(f) for f in features]
-    out: dict[int, dict[int, list[float]]] = {k: {} for k in state}
-    for row in long.groupBy("k", "cluster").agg(*aggs).collect():
-        n = row["n"]
-        out[row["k"]][row["cluster"]] = [float(row[f]) / n for f in features]
+    out: dict[int, dict[int, list[float]]] = {g: {} for g in state}
+    for row in long.groupBy("group", "cluster").agg(*aggs).collect():
+        if row["group"] in out:
+            out[row["group"]][row["cluster"]] = [float(row[f]) / row["n"] for f in features]
     return out
 
 
 def lloyd(points: DataFrame, features: list[str], starts: dict[int, list[list[float]]],
           max_steps: int = 300, until_stable: bool = True):
-    """Lloyd steps for several k together; an emptied cluster keeps its centre.
+    """Lloyd steps for several groups together; an emptied cluster keeps its centre.
 
-    With ``until_stable`` a k stops as soon as its centres stop changing;
-    otherwise every k runs exactly ``max_steps`` steps.  Returns the final
-    centres, the number of steps, and per k the clusters left empty by the
-    last assignment.
+    With ``until_stable`` a group stops as soon as its centres stop changing;
+    otherwise every group runs exactly ``max_steps`` steps.  Returns the
+    final centres, the number of steps, and per group the clusters left
+    empty by the last assignment.
     """
-    state = {k: [list(c) for c in cs] for k, cs in starts.items()}
-    empty: dict[int, list[int]] = {k: [] for k in state}
+    state = {g: [list(c) for c in cs] for g, cs in starts.items()}
+    empty: dict[int, list[int]] = {g: [] for g in state}
     active = dict(state)
     steps = 0
     while active and steps < max_steps:
         means = _step(points, features, active)
         steps += 1
         still = {}
-        for k, centres in active.items():
-            new = [means[k].get(i, centres[i]) for i in range(len(centres))]
-            empty[k] = [i for i in range(len(centres)) if i not in means[k]]
+        for g, centres in active.items():
+            new = [means[g].get(i, centres[i]) for i in range(len(centres))]
+            empty[g] = [i for i in range(len(centres)) if i not in means[g]]
             if until_stable and new == centres:
                 continue
-            state[k] = new
-            still[k] = new
+            state[g] = new
+            still[g] = new
         active = still
     return state, steps, empty
 
 
-def _reseed(points: DataFrame, features: list[str], centres: list[list[float]],
+def label_points(points: DataFrame, features: list[str], state: dict[int, list[list[float]]],
+                 pin: bool = True) -> DataFrame:
+    """Every point of a fitted group with ``cluster`` (nearest final centre) and ``d2``."""
+    centres = {g: np.asarray(c, dtype=np.float64) for g, c in state.items()}
+    cols = points.columns
+
+    def label(batches):
+        for pdf in batches:
+            parts = []
+            for part, c in _by_group(pdf, centres):
+                lab, d2 = _nearest(part[features].to_numpy(dtype=np.float64), c)
+                out = part.copy()
+                out["cluster"] = lab
+                out["d2"] = d2
+                parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    labelled = points.mapInPandas(label, _schema(points, cols) + ", cluster int, d2 double")
+    return reliable_checkpoint(labelled) if pin else labelled
+
+
+def _reseed(points: DataFrame, features: list[str], group: int, centres: list[list[float]],
             empty: list[int]) -> list[list[float]]:
     """Move each empty cluster's centre onto the points farthest from their own centres."""
-    labelled = label_points(points, features, {len(centres): centres}, pin=False)
-    far = (labelled.orderBy(F.col(f"d2_{len(centres)}").desc(), F.col("customer_id").asc())
-           .limit(len(empty)).collect())
+    labelled = label_points(points.filter(F.col("group") == group), features, {group: centres}, pin=False)
+    far = labelled.orderBy(F.col("d2").desc(), F.col("customer_id").asc()).limit(len(empty)).collect()
     fixed = [list(c) for c in centres]
     for i, row in zip(empty, far):
         fixed[i] = [float(row[f]) for f in features]
@@ -137,47 +165,27 @@ def _reseed(points: DataFrame, features: list[str], centres: list[list[float]],
 
 def converge(points: DataFrame, features: list[str], starts: dict[int, list[list[float]]],
              max_steps: int = 300) -> tuple[dict[int, list[list[float]]], int]:
-    """Lloyd to convergence with k non-empty clusters for every k."""
+    """Lloyd to convergence with k non-empty clusters in every group."""
     state, total, empty = lloyd(points, features, starts, max_steps)
-    for _ in range(max(starts) + 1):
-        broken = {k: e for k, e in empty.items() if e}
+    for _ in range(max(len(c) for c in starts.values()) + 1):
+        broken = {g: e for g, e in empty.items() if e}
         if not broken:
             return state, total
-        fixed = {k: _reseed(points, features, state[k], e) for k, e in broken.items()}
+        fixed = {g: _reseed(points, features, g, state[g], e) for g, e in broken.items()}
         again, used, empty_again = lloyd(points, features, fixed, max_steps)
         state.update(again)
-        empty = {k: empty_again.get(k, []) for k in state}
+        empty = {g: empty_again.get(g, []) for g in state}
         total += used
     raise ValueError("could not form k non-empty clusters; too few distinct customers")
 
 
-def label_points(points: DataFrame, features: list[str], state: dict[int, list[list[float]]],
-                 pin: bool = True) -> DataFrame:
-    """Every point with ``cluster_<k>`` (nearest final centre) and ``d2_<k>`` for each k."""
-    ks = sorted(state)
-    cs = [np.asarray(state[k], dtype=np.float64) for k in ks]
-    cols = points.columns
-
-    def label(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=np.float64)
-            out = pdf.copy()
-            for k, c in zip(ks, cs):
-                lab, d2 = _nearest(x, c)
-                out[f"cluster_{k}"] = lab
-                out[f"d2_{k}"] = d2
-            yield out
-
-    schema = _schema(points, cols) + "".join(f", cluster_{k} int, d2_{k} double" for k in ks)
-    labelled = points.mapInPandas(label, schema)
-    return reliable_checkpoint(labelled) if pin else labelled
-
-
-def pin_points(points: DataFrame, features: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Pin the points in the checkpoint folder, hashed by customer and sorted within partitions."""
+def pin_points(points: DataFrame, features: list[str], keep: list[str] | None = None,
+               group: Column | None = None) -> DataFrame:
+    """Pin the points (with a ``group`` column) in the checkpoint folder, hashed by customer."""
     cols = list(dict.fromkeys(["customer_id", *(keep or KEEP), *features]))
-    return reliable_checkpoint(points.select(*cols).repartition("customer_id")
-                               .sortWithinPartitions("customer_id"))
+    g = (group if group is not None else F.lit(0)).cast("bigint").alias("group")
+    return reliable_checkpoint(points.select(g, *cols).repartition("group", "customer_id")
+                               .sortWithinPartitions("group", "customer_id"))
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -202,24 +210,35 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
             .withColumn(name, F.col("_off") + local).drop("_mid", "_part", "_off"))
 
 
-def quantile_starts(points: DataFrame, features: list[str], ks: list[int],
+def group_sizes(points: DataFrame) -> dict[int, int]:
+    """Points per group (one row per group reaches the driver)."""
+    return {r["group"]: r["n"] for r in points.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def quantile_starts(points: DataFrame, features: list[str], ks: dict[int, int],
                     band_by: str = "monetary") -> dict[int, list[list[float]]]:
-    """For every k, centres of k equal-size bands of customers sorted by ``band_by``, then id.
+    """Per group, centres of k equal-size bands of its points sorted by ``band_by``, then id.
 
-    The customer at 1-based position p of n is in band ``floor(k (p - 1) / n)``.
-    One sort serves every k.
+    The point at 1-based position p of the group's n points is in band
+    ``floor(k (p - 1) / n)``.  One sort over (group, ``band_by``, id) serves
+    every group; a group's offset is the number of points in earlier groups.
     """
-    ranked = global_positions(points, [F.col(band_by).asc(), F.col("customer_id").asc()])
-    total = points.count()
-    bands = [F.struct(F.lit(k).alias("k"),
-                      F.floor(F.lit(k) * F.col("position") / F.lit(total)).cast("int").alias("band"))
-             for k in ks]
-    long = ranked.select(*features, F.explode(F.array(*bands)).alias("b")).select(*features, "b.k", "b.band")
+    sizes = group_sizes(points)
+    before, offsets = 0, {}
+    for g in sorted(sizes):
+        offsets[g] = before
+        before += sizes[g]
+    lookup = points.sparkSession.createDataFrame(
+        [(g, offsets[g], sizes[g], ks[g]) for g in sorted(sizes) if g in ks],
+        "group bigint, _off bigint, _n bigint, _k int")
+    ranked = global_positions(points, [F.col("group").asc(), F.col(band_by).asc(), F.col("customer_id").asc()])
+    banded = ranked.join(F.broadcast(lookup), "group").withColumn(
+        "band", F.floor(F.col("_k") * (F.col("position") - F.col("_off")) / F.col("_n")).cast("int"))
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(f).cast(_EXACT)).alias(f) for f in features]
-    means: dict[int, dict[int, list[float]]] = {k: {} for k in ks}
-    for row in long.groupBy("k", "band").agg(*aggs).collect():
-        means[row["k"]][row["band"]] = [float(row[f]) / row["n"] for f in features]
-    return {k: [means[k][i] for i in range(k)] for k in ks}
+    means: dict[int, dict[int, list[float]]] = {g: {} for g in ks}
+    for row in banded.groupBy("group", "band").agg(*aggs).collect():
+        means[row["group"]][row["band"]] = [float(row[f]) / row["n"] for f in features]
+    return {g: [means[g][i] for i in range(ks[g])] for g in ks}
 
 
 def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_iter: int = 300) -> list[list[float]]:
@@ -232,11 +251,12 @@ def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_i
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
-def _finish(labelled: DataFrame, k: int, centres: list[list[float]], steps: int,
+def _finish(labelled: DataFrame, group: int, k: int, centres: list[list[float]], steps: int,
             renumber: bool, keep: list[str]) -> Clustering:
-    stats = labelled.groupBy(F.col(f"cluster_{k}").alias("cluster")).agg(
+    mine = labelled.filter(F.col("group") == group)
+    stats = mine.groupBy("cluster").agg(
         *[F.sum(F.col(f).cast(_EXACT)).alias(f) for f in ORDER_FEATURES],
-        F.sum(F.col(f"d2_{k}").cast("decimal(38,6)")).alias("d2"),
+        F.sum(F.col("d2").cast("decimal(38,6)")).alias("d2"),
         F.count(F.lit(1)).alias("n")).collect()
     inertia = float(sum((r["d2"] for r in stats), start=0))
     if renumber:
@@ -247,47 +267,61 @@ def _finish(labelled: DataFrame, k: int, centres: list[list[float]], steps: int,
     pairs = []
     for new, old in enumerate(order):
         pairs += [F.lit(old), F.lit(new)]
-    cluster = F.element_at(F.create_map(*pairs), F.col(f"cluster_{k}")).cast("int")
-    out = labelled.select("customer_id", *keep, cluster.alias("cluster"))
+    cluster = F.element_at(F.create_map(*pairs), F.col("cluster")).cast("int")
+    out = mine.select("customer_id", *keep, cluster.alias("cluster"))
     return Clustering(out, centres, inertia, k, steps, labelled)
 
 
-def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None, seed: int = 123,
-             method: str = "quantile", max_iter: int = 300, steps: int | None = None,
-             keep: list[str] | None = None) -> list[Clustering]:
-    """Fit one partition per k (all k advance together) and label every point.
-
-    ``steps`` set: exactly that many Lloyd steps from the start, clusters
-    keep their band numbers and no convergence test is made.  Otherwise
-    steps run until stable and clusters are renumbered by spend.  Fails when
-    there are fewer points than clusters.
-    """
-    features = features or RAW_FEATURES
-    pinned = pin_points(points, features, keep)
-    n = pinned.count()
-    too_big = [k for k in ks if k > n]
-    if too_big:
-        raise ValueError(f"k-means needs at least k={max(too_big)} customers, found {n}")
+def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: int, method: str,
+            max_iter: int) -> dict[int, list[list[float]]]:
     if method == "quantile":
-        starts = quantile_starts(pinned, features, list(ks))
-    elif method == "mllib":
+        return quantile_starts(pinned, features, ks)
+    if method == "mllib":
         starts = {}
-        for k in ks:
-            c = mllib_start(pinned, features, k, seed, max_iter)
-            starts[k] = c if len(c) == k else quantile_starts(pinned, features, [k])[k]
-    else:
-        raise ValueError(f"unknown k-means method {method!r}")
+        for g, k in ks.items():
+            c = mllib_start(pinned.filter(F.col("group") == g), features, k, seed, max_iter)
+            starts[g] = c if len(c) == k else quantile_starts(pinned, features, {g: k})[g]
+        return starts
+    raise ValueError(f"unknown k-means method {method!r}")
+
+
+def fit_groups(pinned: DataFrame, ks: dict[int, int], features: list[str], seed: int = 123,
+               method: str = "quantile", max_iter: int = 300, steps: int | None = None,
+               keep: list[str] | None = None) -> dict[int, Clustering]:
+    """Fit one partition per group of pinned points, all groups advancing together.
+
+    ``ks`` maps each group to its cluster count.  ``steps`` set: exactly that
+    many Lloyd steps from the start, clusters keep their band numbers and no
+    convergence test is made.  Otherwise steps run until stable and clusters
+    are renumbered by spend.
+    """
+    starts = _starts(pinned, features, ks, seed, method, max_iter)
     if steps is not None:
         state, used, _ = lloyd(pinned, features, starts, max_steps=steps, until_stable=False)
     else:
         state, used = converge(pinned, features, starts, max_steps=max_iter)
     labelled = label_points(pinned, features, state)
     kept = list(dict.fromkeys(keep or KEEP))
-    return [_finish(labelled, k, state[k], used, steps is None, kept) for k in ks]
+    return {g: _finish(labelled, g, ks[g], state[g], used, steps is None, kept) for g in ks}
+
+
+def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None, seed: int = 123,
+             method: str = "quantile", max_iter: int = 300, steps: int | None = None,
+             keep: list[str] | None = None) -> list[Clustering]:
+    """Fit the same points once per k (each k is a group); fails when any k exceeds the points."""
+    features = features or RAW_FEATURES
+    replicated = points.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in ks])))
+    pinned = pin_points(replicated, features, keep, group=F.col("_k"))
+    n = group_sizes(pinned).get(ks[0], 0)
+    too_big = [k for k in ks if k > n]
+    if too_big:
+        raise ValueError(f"k-means needs at least k={max(too_big)} customers, found {n}")
+    fits = fit_groups(pinned, {k: k for k in ks}, features, seed, method, max_iter, steps, keep)
+    return [fits[k] for k in ks]
 
 
 def fit_kmeans(points: DataFrame, k: int, features: list[str] | None = None, seed: int = 123,
                method: str = "quantile", max_iter: int = 300, steps: int | None = None,
                keep: list[str] | None = None) -> Clustering:
-    """Fit k-means with one k; see :func:`fit_many`."""
+    """Fit k-means with one k; see :func:`fit_groups`."""
     return fit_many(points, [k], features, seed, method, max_iter, steps, keep)[0]

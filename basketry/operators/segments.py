@@ -105,8 +105,9 @@ def _sweep_fits(rfm_rows: DataFrame, ks, seed: int, method: str) -> tuple[list[K
 def _combined_labels(fits: list[K.Clustering]) -> DataFrame:
     """One row per customer with one label column per fit (fits of one sweep share their points)."""
     shared = fits[0].shared
-    return shared.select("customer_id", *K.RAW_FEATURES,
-                         *[F.col(f"cluster_{f.k}").alias(f"label_{i}") for i, f in enumerate(fits)])
+    pivot = [F.max(F.when(F.col("group") == f.k, F.col("cluster"))).alias(f"label_{i}")
+             for i, f in enumerate(fits)]
+    return shared.groupBy("customer_id", *K.RAW_FEATURES).agg(*pivot)
 
 
 def elbow_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile") -> DataFrame:
@@ -168,27 +169,23 @@ def segments_by_window(rfm_windows: DataFrame, windows: DataFrame, default_k: in
                        seed: int = 123, method: str = "quantile") -> DataFrame:
     """K-means per saved request with the cluster count it asks for (default 5).
 
-    Each window is one distributed fit; windows with fewer customers than k
-    give no rows.  Only the request list (one row per window) is read on the
-    driver.
+    Every window is a group of one fit: each Lloyd step is a single job over
+    the points of all windows.  Windows with fewer customers than k give no
+    rows.  Only the request list and per-window counts reach the driver.
     """
-    wanted = {r["window_id"]: (r["n_clusters"] or default_k)
-              for r in windows.select("window_id", "n_clusters").collect()}
-    counts = {r["window_id"]: r["n"] for r in
-              rfm_windows.groupBy("window_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for wid in sorted(counts):
-        k = int(wanted.get(wid, default_k))
-        if counts[wid] < k:
-            continue
-        points = rfm_windows.filter(F.col("window_id") == wid)
-        fit = K.fit_kmeans(points, k, K.RAW_FEATURES, seed=seed, method=method)
-        parts.append(fit.labelled.select(F.lit(wid).cast("bigint").alias("window_id"), "customer_id",
-                                         F.lit(k).alias("k"), "cluster"))
     spark = rfm_windows.sparkSession
-    if not parts:
-        return spark.createDataFrame([], "window_id bigint, customer_id bigint, k int, cluster int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    empty = spark.createDataFrame([], "window_id bigint, customer_id bigint, k int, cluster int")
+    wanted = {r["window_id"]: int(r["n_clusters"] or default_k)
+              for r in windows.select("window_id", "n_clusters").collect()}
+    pinned = K.pin_points(rfm_windows, K.RAW_FEATURES, group=F.col("window_id"))
+    sizes = K.group_sizes(pinned)
+    ks = {g: wanted.get(g, default_k) for g, n in sizes.items() if n >= wanted.get(g, default_k)}
+    if not ks:
+        return empty
+    fits = K.fit_groups(pinned, ks, K.RAW_FEATURES, seed=seed, method=method)
+    out = None
+    for g in sorted(fits):
+        part = fits[g].labelled.select(F.lit(g).cast("bigint").alias("window_id"), "customer_id",
+                                       F.lit(ks[g]).alias("k"), "cluster")
+        out = part if out is None else out.unionByName(part)
     return out
