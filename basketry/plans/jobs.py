@@ -34,6 +34,10 @@ from basketry.sources import read_raw_invoice_lines, type_invoice_lines
 from basketry.streaming.keyed_table import KeyedTable
 
 
+#: Upper bound on rows per written file (about 100-200 MB of invoice lines).
+MAX_RECORDS_PER_FILE = 2_000_000
+
+
 def _run_version() -> int:
     """A version number that grows with wall-clock time (milliseconds)."""
     return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
@@ -49,7 +53,10 @@ def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str,
     """
     typed = type_invoice_lines(read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines")))
     with_month = typed.withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
-    (with_month.repartition("month").write.mode("overwrite").partitionBy("month")
+    # No shuffle by month: one month can hold terabytes, which must not become
+    # one task.  Each task writes the months it holds, in files of bounded size.
+    (with_month.write.mode("overwrite").partitionBy("month")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .parquet(f"{out}/invoice_lines_typed"))
     written = spark.read.parquet(f"{out}/invoice_lines_typed")
     stats = written.agg(F.count(F.lit(1)).alias("rows"),
@@ -67,19 +74,29 @@ def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
     """The descriptive dashboard for a date range (default: the data's full range).
 
     Writes the table behind every chart under ``out`` and returns the
-    one-row headline table.  The window is persisted once and shared by all
-    tables.
+    one-row headline table.  The per-key aggregates that feed two charts each
+    (customers, products, countries) are persisted while the job runs; the
+    lines themselves are not, since re-reading the pruned columns costs less
+    than materialising every line.
     """
-    lines = T.invoice_lines(spark, folder)
-    window = L.filter_dates(lines, start, end, whole_end_day).persist()
+    # Parse once: publish the typed lines, then every chart reads the
+    # columnar table with its own column pruning and pushed date bounds.
+    load_invoice_lines(spark, folder, out)
+    lines = read_typed_lines(spark, out)
+    if start is None or end is None:
+        bounds = L.date_bounds(lines).collect()[0]
+        start = start if start is not None else bounds["default_start"]
+        end = end if end is not None else bounds["default_end"]
+    if start is None or end is None:
+        window = lines.filter(F.lit(False))
+    else:
+        window = L.filter_dates(lines, start, end, whole_end_day)
+    orders = C.orders_per_customer(window).persist()
+    quantities = P.product_quantities(window).persist()
+    countries = G.country_line_counts(window).persist()
+    rates = P.product_return_rates(lines).persist()
+    shared = [orders, quantities, countries, rates]
     try:
-        orders = C.orders_per_customer(window)
-        quantities = P.product_quantities(window)
-        countries = G.country_line_counts(window)
-        profit = P.product_profit(window)
-        feedback = P.product_feedback(window)
-        rates = P.product_return_rates(lines)
-        rfm_rows = R.rfm(window)
         charts = {
             "order_count_histogram": D.histogram(orders, "order_count", 30),
             "top_customers": C.top_customers(orders),
@@ -91,17 +108,17 @@ def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
             "monthly_refunds": O.monthly_refunds(window),
             "product_return_rates": rates,
             "top_return_rates": P.top_return_rates(P.significant_returns(rates)),
-            "top_profit_margins": P.top_profit_margins(P.significant_products(profit)),
-            "most_dissatisfying_products": P.most_dissatisfying_products(feedback),
-            "rfm_leaderboards": R.rfm_leaderboards(rfm_rows),
+            "top_profit_margins": P.top_profit_margins(P.significant_products(P.product_profit(window))),
+            "most_dissatisfying_products": P.most_dissatisfying_products(P.product_feedback(window)),
+            "rfm_leaderboards": R.rfm_leaderboards(R.rfm(window)),
             "active_days_histogram": D.histogram(C.customer_activity(window), "active_days", 30),
         }
         for name, df in charts.items():
             df.write.mode("overwrite").parquet(f"{out}/{name}")
-        headline = O.dashboard_overview(lines, window)
-        headline.write.mode("overwrite").parquet(f"{out}/dashboard_overview")
+        O.dashboard_overview(lines, window).write.mode("overwrite").parquet(f"{out}/dashboard_overview")
     finally:
-        window.unpersist()
+        for df in shared:
+            df.unpersist()
     return spark.read.parquet(f"{out}/dashboard_overview")
 
 
