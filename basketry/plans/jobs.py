@@ -1,9 +1,10 @@
 """Batch jobs: run a group of operators and write their tables.
 
-Every job takes the input folder and an output folder and writes Parquet.
-Jobs that publish a table other jobs read replace it as a whole version
-(:class:`~basketry.streaming.keyed_table.KeyedTable`), so a reader never sees
-half of a run.
+Every job takes the input folder and an output folder and publishes each of
+its tables as a new version of a
+:class:`~basketry.streaming.keyed_table.KeyedTable` under the output folder:
+a reader never sees half of a run, and nothing a previous run wrote is
+overwritten or deleted.  ``read_table`` returns a table's latest version.
 
 Command line::
 
@@ -53,20 +54,35 @@ def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str,
     """
     typed = type_invoice_lines(read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines")))
     with_month = typed.withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
-    # No shuffle by month: one month can hold terabytes, which must not become
-    # one task.  Each task writes the months it holds, in files of bounded size.
-    (with_month.write.mode("overwrite").partitionBy("month")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .parquet(f"{out}/invoice_lines_typed"))
-    written = spark.read.parquet(f"{out}/invoice_lines_typed")
+    # Range-partition by time rather than hash by month: every task gets a
+    # contiguous stretch of time (so it writes into one or two month folders
+    # and file counts stay proportional to tasks), and no month, however
+    # large, becomes a single task.
+    table = KeyedTable(spark, f"{out}/invoice_lines_typed")
+    version = _run_version()
+    table.replace(with_month.repartitionByRange("month", "invoice_ts"), version, partition_by=["month"],
+                  options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
+    written = table.read(version)
     stats = written.agg(F.count(F.lit(1)).alias("rows"),
                         F.count_if(F.col("invoice_ts").isNull()).alias("null_times")).collect()[0]
     return {"rows": int(stats["rows"]), "null_times": int(stats["null_times"])}
 
 
+def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Latest published version of table ``name`` under ``out``."""
+    df = KeyedTable(spark, f"{out}/{name}").read()
+    if df is None:
+        raise FileNotFoundError(f"no published version of {name} under {out}")
+    return df
+
+
+def _publish(spark: SparkSession, out: str, name: str, df: DataFrame, version: int) -> None:
+    KeyedTable(spark, f"{out}/{name}").replace(df, version)
+
+
 def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
     """The typed lines a previous :func:`load_invoice_lines` published."""
-    return spark.read.parquet(f"{out}/invoice_lines_typed").drop("month")
+    return read_table(spark, out, "invoice_lines_typed").drop("month")
 
 
 def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
@@ -113,13 +129,14 @@ def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
             "rfm_leaderboards": R.rfm_leaderboards(R.rfm(window)),
             "active_days_histogram": D.histogram(C.customer_activity(window), "active_days", 30),
         }
+        version = _run_version()
         for name, df in charts.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-        O.dashboard_overview(lines, window).write.mode("overwrite").parquet(f"{out}/dashboard_overview")
+            _publish(spark, out, name, df, version)
+        _publish(spark, out, "dashboard_overview", O.dashboard_overview(lines, window), version)
     finally:
         for df in shared:
             df.unpersist()
-    return spark.read.parquet(f"{out}/dashboard_overview")
+    return read_table(spark, out, "dashboard_overview")
 
 
 def rfm_leaderboards(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -128,9 +145,8 @@ def rfm_leaderboards(spark: SparkSession, folder: str, out: str) -> DataFrame:
     table = KeyedTable(spark, f"{out}/rfm", ["customer_id"])
     version = _run_version()
     table.replace(rfm_rows, version)
-    boards = R.rfm_leaderboards(table.read(version))
-    boards.write.mode("overwrite").parquet(f"{out}/rfm_leaderboards")
-    return spark.read.parquet(f"{out}/rfm_leaderboards")
+    _publish(spark, out, "rfm_leaderboards", R.rfm_leaderboards(table.read(version)), version)
+    return read_table(spark, out, "rfm_leaderboards")
 
 
 def customer_segmentation(spark: SparkSession, folder: str, out: str, k: int = 5,
@@ -144,16 +160,17 @@ def customer_segmentation(spark: SparkSession, folder: str, out: str, k: int = 5
     counts.
     """
     rfm_rows = R.rfm(L.window_lines(T.invoice_lines(spark, folder)))
-    S.k_selection_sweep(rfm_rows, method=method).write.mode("overwrite").parquet(f"{out}/k_selection")
+    version = _run_version()
+    _publish(spark, out, "k_selection", S.k_selection_sweep(rfm_rows, method=method), version)
     segments = S.segment_customers(rfm_rows, k, method=method)
-    S.segment_summary(segments).write.mode("overwrite").parquet(f"{out}/segment_summary")
-    S.segment_sizes(segments).write.mode("overwrite").parquet(f"{out}/segment_sizes")
-    S.segment_metrics_long(S.segment_summary(segments)).write.mode("overwrite").parquet(
-        f"{out}/segment_metrics_long")
+    summary = S.segment_summary(segments)
+    _publish(spark, out, "segment_summary", summary, version)
+    _publish(spark, out, "segment_sizes", S.segment_sizes(segments), version)
+    _publish(spark, out, "segment_metrics_long", S.segment_metrics_long(summary), version)
     labels = S.label_segments(segments, T.segment_personas(spark, folder), k)
     labelled = segments.join(labels.drop("cluster"), "customer_id")
     table = KeyedTable(spark, f"{out}/segments", ["customer_id"])
-    return table.merge(labelled, _run_version(),
+    return table.merge(labelled, version,
                        ["recency", "frequency", "monetary", "cluster", "persona", "action"])
 
 

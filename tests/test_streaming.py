@@ -18,7 +18,7 @@ def split_into_files(spark, folder, target, parts=6):
     numbered = raw.withColumn("_part", F.floor(F.monotonically_increasing_id() % parts))
     for p in range(parts):
         (numbered.filter(F.col("_part") == p).drop("_part").coalesce(1)
-         .write.mode("overwrite").parquet(os.path.join(target, f"batch={p}")))
+         .write.parquet(os.path.join(target, f"batch={p}")))
     return raw
 
 
