@@ -95,56 +95,67 @@ def segment_persona_report(segments: DataFrame, personas: DataFrame, k: int = 5)
 
 # --- choosing k ----------------------------------------------------------------
 
-def _sweep_fits(rfm_rows: DataFrame, ks, seed: int, method: str) -> tuple[list[K.Clustering], int]:
+def _sweep_fits(rfm_rows: DataFrame, ks, seed: int, method: str,
+                features: list[str] | None = None) -> tuple[list[K.Clustering], int]:
     n = rfm_rows.count()
     usable = [k for k in ks if k < n]
-    fits = K.fit_many(rfm_rows, usable, K.RAW_FEATURES, seed=seed, method=method) if usable else []
+    feats = features or K.RAW_FEATURES
+    keep = list(dict.fromkeys([*K.KEEP, *feats]))
+    fits = K.fit_many(rfm_rows, usable, feats, seed=seed, method=method, keep=keep) if usable else []
     return fits, n
 
 
-def _combined_labels(fits: list[K.Clustering]) -> DataFrame:
+def _combined_labels(fits: list[K.Clustering], features: list[str]) -> DataFrame:
     """One row per customer with one label column per fit (fits of one sweep share their points)."""
     shared = fits[0].shared
     pivot = [F.max(F.when(F.col("group") == f.k, F.col("cluster"))).alias(f"label_{i}")
              for i, f in enumerate(fits)]
-    return shared.groupBy("customer_id", *K.RAW_FEATURES).agg(*pivot)
+    return shared.groupBy("customer_id", *features).agg(*pivot)
 
 
-def elbow_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile") -> DataFrame:
-    """Inertia of a converged k-means partition for every k below the customer count."""
-    fits, _ = _sweep_fits(rfm_rows, ks, seed, method)
+def elbow_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
+                features: list[str] | None = None) -> DataFrame:
+    """Inertia of a converged k-means partition for every k below the customer count.
+
+    ``features`` defaults to recency, frequency and monetary; any numeric
+    columns of ``rfm_rows`` may be given instead.
+    """
+    fits, _ = _sweep_fits(rfm_rows, ks, seed, method, features)
     spark = rfm_rows.sparkSession
     return spark.createDataFrame([(f.k, f.inertia) for f in fits], "k int, inertia double")
 
 
-def _silhouette_rows(fits: list[K.Clustering], exact: bool) -> list[tuple[int, float, bool]]:
+def _silhouette_rows(fits: list[K.Clustering], exact: bool,
+                     features: list[str] | None = None) -> list[tuple[int, float, bool]]:
     if not fits:
         return []
-    combined = _combined_labels(fits)
+    features = features or K.RAW_FEATURES
+    combined = _combined_labels(fits, features)
     labels = [f"label_{i}" for i in range(len(fits))]
     if exact:
-        rows = exact_silhouettes(combined, K.RAW_FEATURES, labels).collect()
+        rows = exact_silhouettes(combined, features, labels).collect()
         by_part = {r["part"]: r["silhouette"] for r in rows}
         return [(f.k, float(by_part[i]), False) for i, f in enumerate(fits)]
     out = []
     for i, f in enumerate(fits):
-        value = estimated_silhouette(combined, K.RAW_FEATURES, labels[i]).collect()[0][0]
+        value = estimated_silhouette(combined, features, labels[i]).collect()[0][0]
         out.append((f.k, float(value), True))
     return out
 
 
-def silhouette_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile") -> DataFrame:
+def silhouette_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
+                     features: list[str] | None = None) -> DataFrame:
     """Exact mean Euclidean silhouette of each sweep partition (every pair counted)."""
-    fits, _ = _sweep_fits(rfm_rows, ks, seed, method)
-    rows = _silhouette_rows(fits, exact=True)
+    fits, _ = _sweep_fits(rfm_rows, ks, seed, method, features)
+    rows = _silhouette_rows(fits, exact=True, features=features)
     return rfm_rows.sparkSession.createDataFrame(rows, "k int, silhouette double, is_estimate boolean")
 
 
 def k_selection_sweep(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
-                      exact_limit: int = EXACT_SILHOUETTE_LIMIT) -> DataFrame:
+                      exact_limit: int = EXACT_SILHOUETTE_LIMIT, features: list[str] | None = None) -> DataFrame:
     """Inertia and silhouette from the same fit per k; the silhouette is estimated above ``exact_limit``."""
-    fits, n = _sweep_fits(rfm_rows, ks, seed, method)
-    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=n <= exact_limit)}
+    fits, n = _sweep_fits(rfm_rows, ks, seed, method, features)
+    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=n <= exact_limit, features=features)}
     rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
     return rfm_rows.sparkSession.createDataFrame(
         rows, "k int, inertia double, silhouette double, is_estimate boolean")

@@ -23,11 +23,12 @@ def rows(it):
 
 
 def folders(root):
+    """The smallest scale, plus the copy with nulls and repeated rows when present."""
     out = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) \
-        else os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
+    for odd in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
+        if os.path.isdir(odd):
+            out.append(odd)
+            break
     return out
 
 

@@ -138,3 +138,11 @@ def test_personas_follow_clusters(spark, medium_rfm, medium_folder):
     assert all(len(v) == 1 and None not in v for v in per.values())
     none = S.label_segments(seg, T.segment_personas(spark, medium_folder), k=4).collect()
     assert all(r.persona is None for r in none)
+
+
+def test_sweep_accepts_other_features(medium_rfm):
+    with_id = medium_rfm.withColumn("id_feature", F.col("customer_id").cast("double"))
+    rows = S.k_selection_sweep(with_id, ks=range(2, 4),
+                               features=["recency", "frequency", "monetary", "id_feature"]).collect()
+    assert [r.k for r in rows] == [2, 3]
+    assert all(-1 <= r.silhouette <= 1 for r in rows)
