@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_sales
-from basketry.operators.lines import DEFAULT_MARGIN, default_range, purchase_lines, return_lines
+from basketry.operators.lines import (
+    DEFAULT_MARGIN,
+    _as_date,
+    default_range,
+    in_range,
+    purchase_lines,
+    return_lines,
+)
 from basketry.operators.ranking import top_n
 
 def zero_money():
@@ -202,8 +209,6 @@ def product_scorecard(lines: DataFrame, start=None, end=None,
     windowed sums are conditional.  One scan and one shuffle replace the five
     aggregates and four joins of assembling the separate tables.
     """
-    from basketry.operators.lines import _as_date, in_range
-
     d0, d1 = default_range(lines)
     lo = _as_date(start) if start is not None else d0
     hi = _as_date(end) if end is not None else d1
