@@ -161,6 +161,26 @@ def k_selection_sweep(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, metho
         rows, "k int, inertia double, silhouette double, is_estimate boolean")
 
 
+def sweep_and_segments(rfm_rows: DataFrame, k: int = 5, ks=DEFAULT_KS, seed: int = 123,
+                       method: str = "quantile",
+                       exact_limit: int = EXACT_SILHOUETTE_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """The choose-k table and the k-cluster segments from one grouped fit.
+
+    Fits are deterministic, so the sweep's partition for ``k`` is exactly
+    what :func:`segment_customers` returns; it is reused instead of fitted
+    again.  ``k`` outside the sweep is fitted on its own.
+    """
+    fits, n = _sweep_fits(rfm_rows, ks, seed, method)
+    sil = {kk: (v, e) for kk, v, e in _silhouette_rows(fits, exact=n <= exact_limit)}
+    rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
+    sweep = rfm_rows.sparkSession.createDataFrame(
+        rows, "k int, inertia double, silhouette double, is_estimate boolean")
+    chosen = next((f for f in fits if f.k == k), None)
+    segments = (chosen.labelled.select(*SEGMENT_COLUMNS) if chosen is not None
+                else segment_customers(rfm_rows, k, seed=seed, method=method))
+    return sweep, segments
+
+
 def kmeans_quantile_seeded(rfm_rows: DataFrame, k: int = 5, steps: int = 10) -> DataFrame:
     """Fully determined k-means: monetary-band start and exactly ``steps`` Lloyd steps."""
     fit = K.fit_kmeans(rfm_rows, k, K.RAW_FEATURES, method="quantile", steps=steps)

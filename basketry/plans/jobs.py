@@ -31,6 +31,7 @@ from basketry.operators import products as P
 from basketry.operators import rfm as R
 from basketry.operators import segments as S
 from basketry.plans import tables as T
+from basketry.session import reliable_checkpoint
 from basketry.sources import read_raw_invoice_lines, type_invoice_lines
 from basketry.streaming.keyed_table import KeyedTable
 
@@ -159,10 +160,11 @@ def customer_segmentation(spark: SparkSession, folder: str, out: str, k: int = 5
     (inserting new customers, updating changed ones).  Returns the merge
     counts.
     """
-    rfm_rows = R.rfm(L.window_lines(T.invoice_lines(spark, folder)))
+    # RFM is computed once and pinned; the sweep's k-cluster fit is the segmentation.
+    rfm_rows = reliable_checkpoint(R.rfm(L.window_lines(T.invoice_lines(spark, folder))))
     version = _run_version()
-    _publish(spark, out, "k_selection", S.k_selection_sweep(rfm_rows, method=method), version)
-    segments = S.segment_customers(rfm_rows, k, method=method)
+    sweep, segments = S.sweep_and_segments(rfm_rows, k, method=method)
+    _publish(spark, out, "k_selection", sweep, version)
     summary = S.segment_summary(segments)
     _publish(spark, out, "segment_summary", summary, version)
     _publish(spark, out, "segment_sizes", S.segment_sizes(segments), version)

@@ -146,3 +146,10 @@ def test_sweep_accepts_other_features(medium_rfm):
                                features=["recency", "frequency", "monetary", "id_feature"]).collect()
     assert [r.k for r in rows] == [2, 3]
     assert all(-1 <= r.silhouette <= 1 for r in rows)
+
+
+def test_sweep_fit_is_the_segmentation(medium_rfm):
+    sweep, segments = S.sweep_and_segments(medium_rfm, 5, ks=range(4, 7))
+    assert [r.k for r in sweep.collect()] == [4, 5, 6]
+    alone = sorted((r.customer_id, r.cluster) for r in S.segment_customers(medium_rfm).collect())
+    assert sorted((r.customer_id, r.cluster) for r in segments.collect()) == alone
