@@ -1,6 +1,7 @@
 """Stream aggregates: stop and restart mid-way, compare with the batch operators."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -36,10 +37,10 @@ def test_restart_neither_loses_nor_double_counts(spark, small_folder, scratch):
 
     # First half arrives, the query runs and stops; the rest arrives, a new query resumes.
     for name in staged[:3]:
-        os.rename(os.path.join(scratch, "staged", name), os.path.join(landing, name))
+        shutil.copytree(os.path.join(scratch, "staged", name), os.path.join(landing, name))
     run_once()
     for name in staged[3:]:
-        os.rename(os.path.join(scratch, "staged", name), os.path.join(landing, name))
+        shutil.copytree(os.path.join(scratch, "staged", name), os.path.join(landing, name))
     run_once()
     run_once()
 
