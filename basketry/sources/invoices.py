@@ -41,7 +41,7 @@ TYPED_COLUMNS = [
     "invoice_ts", "unit_price", "customer_id", "country",
 ]
 
-#: Header names of the original spreadsheet-style CSV export, mapped to ours.
+#: CamelCase header names of the spreadsheet-style CSV export, mapped to ours.
 CSV_HEADERS = {
     "InvoiceNo": "invoice_no",
     "StockCode": "stock_code",
@@ -92,7 +92,7 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed lines from a headed CSV export.
 
-    Accepts either our snake_case headers or the original CamelCase ones.
+    Accepts either snake_case headers or the CamelCase ones of the spreadsheet export.
     Every field is read as text first and cast with ``try_cast``, so a bad
     number becomes null instead of failing the job.  Customer ids written as
     ``17850.0`` (a float export) are read through a decimal.

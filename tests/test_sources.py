@@ -18,7 +18,7 @@ CAMEL = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "Un
 
 def test_edge_rows_survive_a_csv_round_trip(spark, scratch):
     raw = edge_raw(spark)
-    # Write with the original CamelCase headers and float-looking customer ids.
+    # Write with the spreadsheet export's CamelCase headers and float-looking customer ids.
     text = raw.select([F.col(c).cast("string").alias(h) for c, h in zip(raw.columns, CAMEL)]).withColumn(
         "CustomerID", F.concat(F.col("CustomerID"), F.lit(".0")))
     path = os.path.join(scratch, "lines_csv")
