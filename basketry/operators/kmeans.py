@@ -12,12 +12,15 @@ Both then run Lloyd steps until no centre moves.  A step assigns every point
 to its nearest centre (ties to the lower number) inside ``mapInPandas`` with
 NumPy -- the centres travel with the task closure, so nothing is recompiled
 from step to step -- and recomputes the centres with one
-``groupBy(k, cluster)`` after a map-side partial aggregate, so only k rows
-per task cross the network.  A sweep over many k advances all of them in the
-same job.  Feature sums are exact decimals, so centres do not depend on
-partition order and reruns agree bit for bit.  At the end every point is nearest to the mean
-of its own cluster (the convergence law holds exactly), and clusters are
-renumbered by ascending mean monetary, then frequency, then recency.
+``groupBy(group, cluster)`` after a map-side partial aggregate, so only k
+rows per group and task cross the network.  Points carry a ``group`` id and
+every group is a separate fit: a sweep over k = 2..10 (one group per k, the
+points repeated for each) or one fit per saved date range all advance in the
+same job per step.  Feature sums are exact decimals, so centres do not depend
+on partition order and reruns agree bit for bit.  At the end every point is
+nearest to the mean of its own cluster (the convergence law holds exactly),
+and clusters are renumbered by ascending mean monetary, then frequency, then
+recency.
 """
 
 from __future__ import annotations
