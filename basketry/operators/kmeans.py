@@ -14,9 +14,9 @@ NumPy -- the centres travel with the task closure, so nothing is recompiled
 from step to step -- and recomputes the centres with one
 ``groupBy(group, cluster)`` after a map-side partial aggregate, so only k
 rows per group and task cross the network.  Points carry a ``group`` id and
-every group is a separate fit: a sweep over k = 2..10 (one group per k, the
-points repeated for each) or one fit per saved date range all advance in the
-same job per step.  Feature sums are exact decimals, so centres do not depend
+every group is a separate fit: a sweep over k = 2..10 (one group per k, all
+sharing one stored copy of the points) or one fit per saved date range all
+advance in the same job per step.  Feature sums are exact decimals, so centres do not depend
 on partition order and reruns agree bit for bit.  At the end every point is
 nearest to the mean of its own cluster (the convergence law holds exactly),
 and clusters are renumbered by ascending mean monetary, then frequency, then
@@ -67,14 +67,30 @@ def _schema(points: DataFrame, cols: list[str]) -> str:
     return ", ".join(f"`{c}` {types[c]}" for c in cols)
 
 
+#: Group id of points that belong to every group (one stored copy serves all k of a sweep).
+EVERY_GROUP = -1
+
+
 def _by_group(pdf: pd.DataFrame, centres: dict[int, np.ndarray]):
-    """Split a batch by group and pair each part with its group's centres."""
-    for g, part in pdf.groupby("group", sort=False):
-        c = centres.get(int(g))
-        if c is not None:
+    """Pair each group's points in a batch with that group's centres.
+
+    Rows of ``EVERY_GROUP`` join every group; each part is labelled with the
+    group it is assigned for.
+    """
+    groups = pdf["group"].to_numpy()
+    shared = groups == EVERY_GROUP
+    for g, c in centres.items():
+        mask = shared | (groups == g)
+        if mask.any():
+            part = pdf[mask].copy()
+            part["group"] = np.int64(g)
             yield part, c
 
 
+def _of_group(group: int) -> Column:
+    return (F.col("group") == group) | (F.col("group") == EVERY_GROUP)
+
+
 def _step(points: DataFrame, features: list[str], state: dict[int, list[list[float]]]) -> dict:
     """One assignment + update for every group at once: exact mean per (group, cluster).
 
@@ -158,7 +174,7 @@ def label_points(points: DataFrame, features: list[str], state: dict[int, list[l
 def _reseed(points: DataFrame, features: list[str], group: int, centres: list[list[float]],
             empty: list[int]) -> list[list[float]]:
     """Move each empty cluster's centre onto the points farthest from their own centres."""
-    labelled = label_points(points.filter(F.col("group") == group), features, {group: centres}, pin=False)
+    labelled = label_points(points.filter(_of_group(group)), features, {group: centres}, pin=False)
     far = labelled.orderBy(F.col("d2").desc(), F.col("customer_id").asc()).limit(len(empty)).collect()
     fixed = [list(c) for c in centres]
     for i, row in zip(empty, far):
@@ -231,16 +247,22 @@ def quantile_starts(points: DataFrame, features: list[str], ks: dict[int, int],
     for g in sorted(sizes):
         offsets[g] = before
         before += sizes[g]
+    # One lookup row per fitted group, keyed by the stored group its points
+    # come from (the shared copy for a sweep, the group itself otherwise).
+    rows = []
+    for g, k in ks.items():
+        source = g if g in sizes else EVERY_GROUP
+        if source in sizes:
+            rows.append((source, g, offsets[source], sizes[source], k))
     lookup = points.sparkSession.createDataFrame(
-        [(g, offsets[g], sizes[g], ks[g]) for g in sorted(sizes) if g in ks],
-        "group bigint, _off bigint, _n bigint, _k int")
+        rows, "group bigint, _fit bigint, _off bigint, _n bigint, _k int")
     ranked = global_positions(points, [F.col("group").asc(), F.col(band_by).asc(), F.col("customer_id").asc()])
     banded = ranked.join(F.broadcast(lookup), "group").withColumn(
         "band", F.floor(F.col("_k") * (F.col("position") - F.col("_off")) / F.col("_n")).cast("int"))
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(f).cast(_EXACT)).alias(f) for f in features]
     means: dict[int, dict[int, list[float]]] = {g: {} for g in ks}
-    for row in banded.groupBy("group", "band").agg(*aggs).collect():
-        means[row["group"]][row["band"]] = [float(row[f]) / row["n"] for f in features]
+    for row in banded.groupBy("_fit", "band").agg(*aggs).collect():
+        means[row["_fit"]][row["band"]] = [float(row[f]) / row["n"] for f in features]
     return {g: [means[g][i] for i in range(ks[g])] for g in ks}
 
 
@@ -282,7 +304,7 @@ def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: in
     if method == "mllib":
         starts = {}
         for g, k in ks.items():
-            c = mllib_start(pinned.filter(F.col("group") == g), features, k, seed, max_iter)
+            c = mllib_start(pinned.filter(_of_group(g)), features, k, seed, max_iter)
             starts[g] = c if len(c) == k else quantile_starts(pinned, features, {g: k})[g]
         return starts
     raise ValueError(f"unknown k-means method {method!r}")
@@ -313,9 +335,8 @@ def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None
              keep: list[str] | None = None) -> list[Clustering]:
     """Fit the same points once per k (each k is a group); fails when any k exceeds the points."""
     features = features or RAW_FEATURES
-    replicated = points.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    pinned = pin_points(replicated, features, keep, group=F.col("_k"))
-    n = group_sizes(pinned).get(ks[0], 0)
+    pinned = pin_points(points, features, keep, group=F.lit(EVERY_GROUP))
+    n = group_sizes(pinned).get(EVERY_GROUP, 0)
     too_big = [k for k in ks if k > n]
     if too_big:
         raise ValueError(f"k-means needs at least k={max(too_big)} customers, found {n}")
