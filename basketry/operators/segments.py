@@ -51,6 +51,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Customers per cluster and their percentage (two places, half to even)."""
     sizes = segments.groupBy("cluster").agg(F.count(F.lit(1)).alias("customer_count"))
+    # The unpartitioned window runs over the k cluster rows only, never over customers.
     total = F.sum("customer_count").over(Window.partitionBy())
     return sizes.select(
         "cluster", "customer_count",
