@@ -1,0 +1,70 @@
+"""Token ids of whole texts, with a cache of words already encoded."""
+
+from __future__ import annotations
+
+import json
+import re
+from functools import lru_cache
+
+import numpy as np
+from tokenizers import Tokenizer
+
+#: A byte-level tokenizer never joins a space that precedes a visible character
+#: to what stands before it, so a text can be cut there without changing its ids.
+_BEFORE_WORD = re.compile(r"(?= \S)")
+
+
+class TextEncoder:
+    """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    For byte-level vocabularies each distinct word is encoded once and looked up
+    afterwards; other tokenizers encode every text whole.
+    """
+
+    def __init__(self, tokenizer_json: str, cached_words: int = 1_000_000):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        settings = json.loads(tokenizer_json)
+        splitter = settings.get("pre_tokenizer") or {}
+        self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                        and not splitter.get("add_prefix_space") and not settings.get("normalizer")
+                        and not settings.get("truncation") and not settings.get("padding"))
+        self.added = [token["content"] for token in settings.get("added_tokens", [])]
+        self.cached_words = cached_words
+        self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return self._whole(texts)
+        if len(self.words) > self.cached_words:
+            self.words.clear()
+        pieces = [None if any(token in text for token in self.added) else _BEFORE_WORD.split(text)
+                  for text in texts]
+        self._learn(set().union(*(words for words in pieces if words)).difference(self.words))
+        return [self._whole([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
+                for text, words in zip(texts, pieces)]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; those with a single, leading space go many to a call."""
+        plain = [word for word in words if word.rfind(" ") == 0]
+        other = [word for word in words if word.rfind(" ") != 0]
+        for at in range(0, len(plain), 2000):
+            group = plain[at:at + 2000]
+            raw = self._whole(["".join(group)])[0]
+            starts = np.flatnonzero(self.opens_word[np.frombuffer(raw, "<u4")]) * 4
+            ends = [*starts.tolist(), len(raw)]
+            self.words.update((word, raw[start:end]) for word, start, end in zip(group, ends, ends[1:]))
+        self.words.update(zip(other, self._whole(other)))
+
+
+@lru_cache(maxsize=2)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    return TextEncoder(tokenizer_json)
