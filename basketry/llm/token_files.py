@@ -33,7 +33,7 @@ from basketry.llm.tokens import text_encoder
 MAGIC = b"PACKIDS1"
 HEADER = struct.Struct("<8s4I3Q")
 BLOCK_IDS = 8192
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 1_000_000
 END_MARK = b"\n"
 
 
@@ -128,7 +128,7 @@ def segments(content: bytes) -> Iterator[Segment]:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       id_column: str = "doc_id", text_column: str = "text",
-                      file_text_bytes: int = 32 << 20) -> None:
+                      file_text_bytes: int = 16 << 20) -> None:
     """Encode whole texts and write their ids to new files in ``folder``.
 
     ``tokenizer_file`` is a path on the driver; its content travels with the job.
