@@ -75,6 +75,19 @@ def log_weight(found: np.ndarray, counts: np.ndarray, labelled_good: bool) -> fl
     return float(own @ np.log((good * scale + PRIOR) / (every + PRIOR)))
 
 
+def marked_good(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows of ``docs`` as a struct ``doc``, their ``text`` as bytes, and whether they are labelled ``good``.
+
+    At most ``LABELLED_ROWS`` ids, chosen by hash, are marked, so that they can be broadcast.
+    """
+    good = (labels.groupBy(id_column).agg(F.min("quality").alias("quality")).where("quality = 1")
+            .select(F.col(id_column).alias("labelled")).orderBy(F.xxhash64("labelled"), "labelled").limit(LABELLED_ROWS))
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                       F.col(text_column).cast("binary").alias("text"), F.col(id_column).alias("id")).join(
+        F.broadcast(good), F.col("id") == F.col("labelled"), "left").select(
+        "doc", "text", F.col("labelled").isNotNull().alias("good"))
+
+
 def _feature_counts(marked: DataFrame) -> np.ndarray:
     """Features per bucket of the good texts and of all texts; every row is counted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +148,7 @@ def resampled(docs: DataFrame, labels: DataFrame, sample_size: int | None = None
     together.  Null, empty and blank texts have no features and weight 1.  An empty table
     gives an empty result.
     """
-    good = (labels.groupBy(id_column).agg(F.min("quality").alias("quality")).where("quality = 1")
-            .select(F.col(id_column).alias("labelled")).orderBy(F.xxhash64("labelled"), "labelled").limit(LABELLED_ROWS))
-    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-                         F.col(text_column).cast("binary").alias("text"), F.col(id_column).alias("id")).join(
-        F.broadcast(good), F.col("id") == F.col("labelled"), "left").select(
-        "doc", "text", F.col("labelled").isNotNull().alias("good"))
+    marked = marked_good(docs, labels, id_column, text_column)
     counts = docs.sparkSession.sparkContext.broadcast(_feature_counts(marked))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

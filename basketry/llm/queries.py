@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import contamination, mixing, quality, simhash, token_files
+from basketry.llm import contamination, embeddings, mixing, passages, quality, scoring, simhash, token_files, warc
 from basketry.plans.tables import table_path
 
 
@@ -42,3 +42,23 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh every document against the labelled good ones and draw those to keep."""
     return quality.quality_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def revisit_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, repeated ones as revisits, and tell how each was stored."""
+    return warc.archive_report(read(spark, folder, "pages"))
+
+
+def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how much better a model of good text predicts it."""
+    return scoring.scoring_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all vectors that point almost the same way and choose one of each group."""
+    return embeddings.embedding_report(read(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that also stands elsewhere out of all documents."""
+    return passages.passage_report(read(spark, folder, "documents"))
