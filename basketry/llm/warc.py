@@ -7,6 +7,7 @@ record gets fresh headers, so the archives hold no trace of an earlier crawl fil
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -59,11 +60,11 @@ def with_originals(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: datetime | None = None) -> None:
-    """Write one record per row of ``pages`` to new ``.warc`` text files in ``folder``.
+    """Write one record per row of ``pages`` to new gzip-compressed WARC files in ``folder``.
 
     ``date`` stamps all records (now by default).  A null html is an empty payload, a null
     url is written as ``urn:unknown``.  Rows that repeat a page id with an equal payload are
-    all responses or all revisits.  Files hold about ``ARCHIVE_BYTES``.
+    all responses or all revisits.  Files hold about ``ARCHIVE_BYTES`` before compression.
     """
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     size = pages.agg(F.avg(F.octet_length("html")).alias("mean")).first().mean or 0
@@ -87,12 +88,12 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     record = F.concat(header, http, F.when(revisit, "").otherwise(F.col("html")))
     # The text sink ends every value with the separator, which is what ends a WARC record.
     (with_originals(pages).select(record.alias("record")).write
-     .option("lineSep", LINE * 2).option("maxRecordsPerFile", int(ARCHIVE_BYTES / (size + 1000)) + 1).text(folder))
+     .option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (size + 1000)) + 1).text(folder))
 
 
-def parse_records(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
+def parse_records(raw: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, by lower-case name, and block of each record."""
-    at, raw = 0, bytes(content)
+    at = 0
     while at < len(raw):
         end = raw.index(b"\r\n\r\n", at)
         version, *lines = raw[at:end].decode().split(LINE)
@@ -101,7 +102,7 @@ def parse_records(content: memoryview) -> Iterator[tuple[dict[str, str], memoryv
         fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         block = end + 4
         at = block + int(fields["content-length"]) + 4
-        yield fields, content[block:at - 4]
+        yield fields, raw[block:at - 4]
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
@@ -114,8 +115,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for fields, block in parse_records(memoryview(content.as_buffer())):
-                    head, _, payload = bytes(block).partition(b"\r\n\r\n")
+                for fields, block in parse_records(gzip.decompress(content.as_buffer())):
+                    head, _, payload = block.partition(b"\r\n\r\n")
                     whole = fields["warc-type"] == "response"
                     rows.append({
                         "page_id": int(fields["page-id"]) if "page-id" in fields else None,
