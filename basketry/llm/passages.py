@@ -67,7 +67,8 @@ def _distinct_texts(texts: DataFrame) -> DataFrame:
 
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = min(100_000, size // (2 * BUCKET_BYTES) + 1)
+    # With fewer buckets than shuffle partitions, a join would deal the texts out again.
+    buckets = min(100_000, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (2 * BUCKET_BYTES) + 1))
     name = f"texts_{uuid.uuid4().hex}"
     (texts.mapInArrow(pack, "key binary, packed binary, copies long").repartition(buckets, "key")
      .groupBy("key").agg(F.first("packed").alias("packed"), F.sum("copies").alias("copies"))
@@ -182,20 +183,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
-def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
-
-    Texts count as UTF-8 bytes, matches never cross documents, and all strings are judged on
-    the input.  Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can
-    clash); ``n_bytes``; ``spans``, the removed byte ranges, merged; and ``kept``, the bytes that
-    stay.  So documents of ``length`` bytes or more that have a copy lose all their text.
-    Null and empty texts have no bytes.  An empty table gives an empty result.
-    ``length`` must be at least 32.
-    """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-                       F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    texts = _distinct_texts(rows.select("text"))
-
+def cleaned_texts(texts: DataFrame, length: int) -> DataFrame:
+    """``key``, ``n_bytes``, removed ``spans`` and ``kept`` bytes of each distinct text."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -213,15 +202,38 @@ def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text
                     pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(kept, pa.binary())], ["key", "n_bytes", "spans", "kept"])
 
-    cleaned = (texts.join(repeated_spans(texts, length), "key", "left").select("key", "packed", "spans")
-               .mapInArrow(remove, "key binary, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
-    keyed = rows.select("doc", F.unhex(F.md5("text")).alias("key"))
-    return keyed.join(cleaned, "key").select("doc", "n_bytes", "spans", "kept")
+    return (texts.join(repeated_spans(texts, length), "key", "left").select("key", "packed", "spans")
+            .mapInArrow(remove, "key binary, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
+
+
+def _keyed(docs: DataFrame, text_column: str) -> DataFrame:
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), text.alias("text"),
+                       F.unhex(F.md5(text)).alias("key"))
+
+
+def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
+
+    Texts count as UTF-8 bytes, matches never cross documents, and all strings are judged on
+    the input.  Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can
+    clash); ``n_bytes``; ``spans``, the removed byte ranges, merged; and ``kept``, the bytes that
+    stay.  So documents of ``length`` bytes or more that have a copy lose all their text.
+    Null and empty texts have no bytes.  An empty table gives an empty result.
+    ``length`` must be at least 32.
+    """
+    rows = _keyed(docs, text_column)
+    return rows.select("doc", "key").join(cleaned_texts(_distinct_texts(rows.select("text")), length), "key").drop("key")
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
-    """Size, removed bytes and spans, and digest of what stays, for strings of 200 bytes."""
+    """Size, removed bytes and spans, and digest of what stays, for strings of 200 bytes.
+
+    Texts are digested before they meet their documents, so that no text is moved for it.
+    """
+    rows = _keyed(docs, "text")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    return without_repeats(docs.select("doc_id", "text")).select(
-        "doc.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+    digests = cleaned_texts(_distinct_texts(rows.select("text")), 200).select(
+        "key", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.select("doc.doc_id", "key").join(digests, "key").drop("key")
