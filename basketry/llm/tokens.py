@@ -21,7 +21,7 @@ class TextEncoder:
     afterwards; other tokenizers encode every text whole.
     """
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 750_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         settings = json.loads(tokenizer_json)
         splitter = settings.get("pre_tokenizer") or {}
