@@ -37,7 +37,7 @@ class _WordHashes(dict):
     """Hashes of a word in lower case and of its shape, remembered for the next text."""
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         found = self[word] = (xxhash.xxh3_64_digest(word.lower())
                               + xxhash.xxh3_64_digest(_RUN.sub(rb"\1", word.translate(_SHAPE)), seed=1))
