@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_sales
-from basketry.operators.lookup import small_lookup
 from basketry.operators.ranking import top_n
 
 
@@ -36,7 +35,7 @@ def _located(gazetteer: DataFrame) -> DataFrame:
 
 def country_points(counts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Line counts with map coordinates; countries that cannot be located are dropped."""
-    return counts.join(small_lookup(_located(gazetteer)), "country").select(
+    return counts.join(_located(gazetteer), "country").select(
         "country", "line_count", "latitude", "longitude")
 
 
@@ -49,6 +48,6 @@ def country_scorecard(window: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.coalesce(F.sum(line_sales()), F.lit(0).cast("decimal(38,4)")).cast("double").alias("total_sales"),
         F.count_if(F.col("quantity") < 0).alias("return_line_count"),
     )
-    return agg.join(small_lookup(_located(gazetteer)), "country", "left").select(
+    return agg.join(_located(gazetteer), "country", "left").select(
         "country", "line_count", "invoice_count", "customer_count", "total_sales",
         "return_line_count", "latitude", "longitude")

@@ -122,11 +122,12 @@ def _step(points: DataFrame, features: list[str], state: dict[int, list[list[flo
 
 
 def lloyd(points: DataFrame, features: list[str], starts: dict[int, list[list[float]]],
-          max_steps: int = 300, until_stable: bool = True):
+          max_steps: int | None = None, until_stable: bool = True):
     """Lloyd steps for several groups together; an emptied cluster keeps its centre.
 
     With ``until_stable`` a group stops as soon as its centres stop changing;
-    otherwise every group runs exactly ``max_steps`` steps.  Returns the
+    otherwise every group runs exactly ``max_steps`` steps.  A group still
+    moving after a given ``max_steps`` is an error.  Returns the
     final centres, the number of steps, and per group the clusters left
     empty by the last assignment.
     """
@@ -134,7 +135,7 @@ def lloyd(points: DataFrame, features: list[str], starts: dict[int, list[list[fl
     empty: dict[int, list[int]] = {g: [] for g in state}
     active = dict(state)
     steps = 0
-    while active and steps < max_steps:
+    while active and (max_steps is None or steps < max_steps):
         means = _step(points, features, active)
         steps += 1
         still = {}
@@ -146,12 +147,18 @@ def lloyd(points: DataFrame, features: list[str], starts: dict[int, list[list[fl
             state[g] = new
             still[g] = new
         active = still
+    if until_stable and active:
+        raise RuntimeError(f"k-means did not converge within {max_steps} steps")
     return state, steps, empty
 
 
 def label_points(points: DataFrame, features: list[str], state: dict[int, list[list[float]]],
-                 pin: bool = True) -> DataFrame:
-    """Every point of a fitted group with ``cluster`` (nearest final centre) and ``d2``."""
+                 pin: bool = True, moved: dict[int, dict[int, int]] | None = None) -> DataFrame:
+    """Every point of a fitted group with ``cluster`` (nearest final centre) and ``d2``.
+
+    ``moved`` names, per group, customers that go to another centre at the same distance.
+    """
+    moved = moved or {}
     centres = {g: np.asarray(c, dtype=np.float64) for g, c in state.items()}
     cols = points.columns
 
@@ -161,6 +168,9 @@ def label_points(points: DataFrame, features: list[str], state: dict[int, list[l
             for part, c in _by_group(pdf, centres):
                 lab, d2 = _nearest(part[features].to_numpy(dtype=np.float64), c)
                 out = part.copy()
+                others = moved.get(int(part["group"].iat[0]))
+                if others:
+                    lab = part["customer_id"].map(others).fillna(pd.Series(lab, part.index)).astype("int32").to_numpy()
                 out["cluster"] = lab
                 out["d2"] = d2
                 parts.append(out)
@@ -172,30 +182,51 @@ def label_points(points: DataFrame, features: list[str], state: dict[int, list[l
 
 
 def _reseed(points: DataFrame, features: list[str], group: int, centres: list[list[float]],
-            empty: list[int]) -> list[list[float]]:
-    """Move each empty cluster's centre onto the points farthest from their own centres."""
+            empty: list[int]) -> tuple[list[list[float]], dict[int, int]]:
+    """Move empty clusters' centres onto the points farthest from their own centres.
+
+    If every point lies on a centre, there are fewer distinct points than clusters.  Then the
+    customers who share a point are split instead: returns who goes to which empty cluster.
+    """
     labelled = label_points(points.filter(_of_group(group)), features, {group: centres}, pin=False)
-    far = labelled.orderBy(F.col("d2").desc(), F.col("customer_id").asc()).limit(len(empty)).collect()
+    far = (labelled.filter("d2 > 0").orderBy(F.col("d2").desc(), F.col("customer_id").asc())
+           .limit(len(empty)).collect())
     fixed = [list(c) for c in centres]
     for i, row in zip(empty, far):
         fixed[i] = [float(row[f]) for f in features]
-    return fixed
+    if far:
+        return fixed, {}
+    first = labelled.groupBy("cluster").agg(F.min("customer_id").alias("first"))
+    spare = (labelled.join(F.broadcast(first), "cluster").filter("customer_id != first")
+             .orderBy("customer_id").limit(len(empty)).select("customer_id", "cluster").collect())
+    for i, row in zip(empty, spare):
+        fixed[i] = list(centres[row["cluster"]])
+    return fixed, {row["customer_id"]: i for i, row in zip(empty, spare)}
 
 
 def converge(points: DataFrame, features: list[str], starts: dict[int, list[list[float]]],
-             max_steps: int = 300) -> tuple[dict[int, list[list[float]]], int]:
-    """Lloyd to convergence with k non-empty clusters in every group."""
+             max_steps: int | None = None) -> tuple[dict[int, list[list[float]]], int, dict[int, dict[int, int]]]:
+    """Lloyd to convergence with k non-empty clusters in every group.
+
+    Returns the centres, the number of steps, and per group the customers that leave a shared
+    point for an otherwise empty cluster (see :func:`_reseed`).
+    """
     state, total, empty = lloyd(points, features, starts, max_steps)
-    for _ in range(max(len(c) for c in starts.values()) + 1):
-        broken = {g: e for g, e in empty.items() if e}
-        if not broken:
-            return state, total
-        fixed = {g: _reseed(points, features, g, state[g], e) for g, e in broken.items()}
-        again, used, empty_again = lloyd(points, features, fixed, max_steps)
+    moved: dict[int, dict[int, int]] = {}
+    while broken := {g: e for g, e in empty.items() if e and g not in moved}:
+        fixed = {}
+        for g, e in broken.items():
+            centres, spare = _reseed(points, features, g, state[g], e)
+            if spare:
+                state[g], moved[g] = centres, spare
+            else:
+                fixed[g] = centres
+        if not fixed:
+            break
+        again, used, empty = lloyd(points, features, fixed, max_steps)
         state.update(again)
-        empty = {g: empty_again.get(g, []) for g in state}
         total += used
-    raise ValueError("could not form k non-empty clusters; too few distinct customers")
+    return state, total, moved
 
 
 def pin_points(points: DataFrame, features: list[str], keep: list[str] | None = None,
@@ -266,13 +297,13 @@ def quantile_starts(points: DataFrame, features: list[str], ks: dict[int, int],
     return {g: [means[g][i] for i in range(ks[g])] for g in ks}
 
 
-def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_iter: int = 300) -> list[list[float]]:
+def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_iter: int | None = None) -> list[list[float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(
         points.select(*[F.col(f).cast("double").alias(f) for f in features]))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter or 300, featuresCol="features").fit(vectors)
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
@@ -298,7 +329,7 @@ def _finish(labelled: DataFrame, group: int, k: int, centres: list[list[float]],
 
 
 def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: int, method: str,
-            max_iter: int) -> dict[int, list[list[float]]]:
+            max_iter: int | None) -> dict[int, list[list[float]]]:
     if method == "quantile":
         return quantile_starts(pinned, features, ks)
     if method == "mllib":
@@ -311,7 +342,7 @@ def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: in
 
 
 def fit_groups(pinned: DataFrame, ks: dict[int, int], features: list[str], seed: int = 123,
-               method: str = "quantile", max_iter: int = 300, steps: int | None = None,
+               method: str = "quantile", max_iter: int | None = None, steps: int | None = None,
                keep: list[str] | None = None) -> dict[int, Clustering]:
     """Fit one partition per group of pinned points, all groups advancing together.
 
@@ -321,17 +352,18 @@ def fit_groups(pinned: DataFrame, ks: dict[int, int], features: list[str], seed:
     are renumbered by spend.
     """
     starts = _starts(pinned, features, ks, seed, method, max_iter)
+    moved = None
     if steps is not None:
         state, used, _ = lloyd(pinned, features, starts, max_steps=steps, until_stable=False)
     else:
-        state, used = converge(pinned, features, starts, max_steps=max_iter)
-    labelled = label_points(pinned, features, state)
+        state, used, moved = converge(pinned, features, starts, max_steps=max_iter)
+    labelled = label_points(pinned, features, state, moved=moved)
     kept = list(dict.fromkeys(keep or KEEP))
     return {g: _finish(labelled, g, ks[g], state[g], used, steps is None, kept) for g in ks}
 
 
 def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None, seed: int = 123,
-             method: str = "quantile", max_iter: int = 300, steps: int | None = None,
+             method: str = "quantile", max_iter: int | None = None, steps: int | None = None,
              keep: list[str] | None = None) -> list[Clustering]:
     """Fit the same points once per k (each k is a group); fails when any k exceeds the points."""
     features = features or RAW_FEATURES
@@ -345,7 +377,7 @@ def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None
 
 
 def fit_kmeans(points: DataFrame, k: int, features: list[str] | None = None, seed: int = 123,
-               method: str = "quantile", max_iter: int = 300, steps: int | None = None,
+               method: str = "quantile", max_iter: int | None = None, steps: int | None = None,
                keep: list[str] | None = None) -> Clustering:
     """Fit k-means with one k; see :func:`fit_groups`."""
     return fit_many(points, [k], features, seed, method, max_iter, steps, keep)[0]

@@ -86,7 +86,11 @@ def filter_dates(lines: DataFrame, start: DateLike | None = None,
     lo = _as_date(start) if start is not None else default_start
     hi = _as_date(end) if end is not None else default_end
     literal = all(v is not None and not isinstance(v, Column) for v in (start, end))
-    return lines.filter(in_range(F.col("invoice_ts"), lo, hi, whole_end_day, pushable=literal))
+    # Stored lines are partitioned by month: their time is no computed column, and whole months fall away.
+    stored = "month" in lines.columns
+    if stored:
+        lines = lines.filter(F.col("month").between(F.trunc(lo, "month"), F.trunc(hi, "month")))
+    return lines.filter(in_range(F.col("invoice_ts"), lo, hi, whole_end_day, pushable=literal or stored))
 
 
 def window_lines(lines: DataFrame) -> DataFrame:

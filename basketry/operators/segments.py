@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import round_half_even
 from basketry.operators import kmeans as K
-from basketry.operators.lookup import small_lookup
 from basketry.operators.rfm import min_max_scale
 from basketry.operators.silhouette import estimated_silhouette, exact_silhouettes
 
 SEGMENT_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "cluster"]
 DEFAULT_KS = range(2, 11)
-#: Above this many customers the choose-k sweep estimates the silhouette.
-EXACT_SILHOUETTE_LIMIT = 20_000
 
 
 def segment_customers(rfm_rows: DataFrame, k: int = 5, seed: int = 123, method: str = "quantile") -> DataFrame:
@@ -70,7 +67,7 @@ def _personas_for(personas: DataFrame, k: int) -> DataFrame:
     chosen = personas.select(F.col("cluster_rank").alias("cluster"), "persona", "action")
     if k != 5:
         chosen = chosen.filter(F.lit(False))
-    return small_lookup(chosen)
+    return chosen
 
 
 def label_segments(segments: DataFrame, personas: DataFrame, k: int = 5) -> DataFrame:
@@ -153,26 +150,25 @@ def silhouette_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method
 
 
 def k_selection_sweep(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
-                      exact_limit: int = EXACT_SILHOUETTE_LIMIT, features: list[str] | None = None) -> DataFrame:
-    """Inertia and silhouette from the same fit per k; the silhouette is estimated above ``exact_limit``."""
-    fits, n = _sweep_fits(rfm_rows, ks, seed, method, features)
-    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=n <= exact_limit, features=features)}
+                      features: list[str] | None = None) -> DataFrame:
+    """Inertia and silhouette from the same fit per k; the silhouette is exact."""
+    fits, _ = _sweep_fits(rfm_rows, ks, seed, method, features)
+    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=True, features=features)}
     rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
     return rfm_rows.sparkSession.createDataFrame(
         rows, "k int, inertia double, silhouette double, is_estimate boolean")
 
 
 def sweep_and_segments(rfm_rows: DataFrame, k: int = 5, ks=DEFAULT_KS, seed: int = 123,
-                       method: str = "quantile",
-                       exact_limit: int = EXACT_SILHOUETTE_LIMIT) -> tuple[DataFrame, DataFrame]:
+                       method: str = "quantile") -> tuple[DataFrame, DataFrame]:
     """The choose-k table and the k-cluster segments from one grouped fit.
 
     Fits are deterministic, so the sweep's partition for ``k`` is exactly
     what :func:`segment_customers` returns; it is reused instead of fitted
     again.  ``k`` outside the sweep is fitted on its own.
     """
-    fits, n = _sweep_fits(rfm_rows, ks, seed, method)
-    sil = {kk: (v, e) for kk, v, e in _silhouette_rows(fits, exact=n <= exact_limit)}
+    fits, _ = _sweep_fits(rfm_rows, ks, seed, method)
+    sil = {kk: (v, e) for kk, v, e in _silhouette_rows(fits, exact=True)}
     rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
     sweep = rfm_rows.sparkSession.createDataFrame(
         rows, "k int, inertia double, silhouette double, is_estimate boolean")

@@ -61,7 +61,7 @@ def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str,
     # large, becomes a single task.
     table = KeyedTable(spark, f"{out}/invoice_lines_typed")
     version = _run_version()
-    table.replace(with_month.repartitionByRange("month", "invoice_ts"), version, partition_by=["month"],
+    table.replace(with_month.repartitionByRange("month", "invoice_ts", "invoice_no", "stock_code"), version, partition_by=["month"],
                   options={"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)})
     written = table.read(version)
     stats = written.agg(F.count(F.lit(1)).alias("rows"),
@@ -82,8 +82,11 @@ def _publish(spark: SparkSession, out: str, name: str, df: DataFrame, version: i
 
 
 def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
-    """The typed lines a previous :func:`load_invoice_lines` published."""
-    return read_table(spark, out, "invoice_lines_typed").drop("month")
+    """The typed lines a previous :func:`load_invoice_lines` published.
+
+    The ``month`` column stays, so that a date range reads only its months.
+    """
+    return read_table(spark, out, "invoice_lines_typed")
 
 
 def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,

@@ -19,8 +19,12 @@ from basketry.streaming.keyed_table import KeyedTable
 
 
 def line_source(folder: str) -> str:
-    """Stream source for the folder's invoice lines (a file or a dataset folder)."""
-    return f"{folder.rstrip('/')}/invoice_lines.parquet*"
+    """Stream source for the folder's invoice lines (a file or a dataset folder).
+
+    A stream takes a single file only as a pattern, so one letter stands in brackets;
+    the pattern matches this name and no other.
+    """
+    return f"{folder.rstrip('/')}/invoice_lines.parque[t]"
 
 
 def run_stream(spark: SparkSession, aggregate: DataFrame, keys: list[str], name: str,

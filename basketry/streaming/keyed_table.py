@@ -38,7 +38,9 @@ class KeyedTable:
                     .select(F.col("v").cast("bigint").alias("v"), F.col("a").cast("string").alias("a"),
                             "committed_at")
                     .collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         chosen: dict[int, tuple] = {}
         for r in rows:

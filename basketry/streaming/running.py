@@ -88,7 +88,11 @@ def run_into_table(aggregate: DataFrame, table: KeyedTable, checkpoint: str,
     """Start the aggregate, upserting every micro-batch's changed keys into ``table``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        batch.persist()  # the upsert reads it twice
+        try:
+            table.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (aggregate.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -33,3 +33,11 @@ def test_date_bounds_reach_the_typed_scan(spark, small_folder, scratch):
 def test_per_customer_aggregate_pre_aggregates_before_the_shuffle(spark, small_folder):
     plan = plan_of(reports.rfm(spark, small_folder))
     assert "partial_max" in plan or "partial_count" in plan
+
+
+def test_a_date_range_reads_only_its_months(spark, small_folder, scratch):
+    jobs.load_invoice_lines(spark, small_folder, scratch)
+    lines = L.filter_dates(jobs.read_typed_lines(spark, scratch), "2024-02-01", "2024-02-20")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert "month" in filters

@@ -153,3 +153,22 @@ def test_sweep_fit_is_the_segmentation(medium_rfm):
     assert [r.k for r in sweep.collect()] == [4, 5, 6]
     alone = sorted((r.customer_id, r.cluster) for r in S.segment_customers(medium_rfm).collect())
     assert sorted((r.customer_id, r.cluster) for r in segments.collect()) == alone
+
+
+def _shared_points(spark):
+    """Twelve customers on three distinct points."""
+    rows = [(i, float(i % 3), 1, float(10 * (i % 3))) for i in range(12)]
+    return spark.createDataFrame(rows, "customer_id long, recency double, frequency long, monetary double")
+
+
+def test_customers_on_few_points_still_fill_every_cluster(spark):
+    found = K.fit_kmeans(_shared_points(spark), 5).labelled.groupBy("cluster").count().collect()
+    assert sorted(row["cluster"] for row in found) == [0, 1, 2, 3, 4]
+    assert sum(row["count"] for row in found) == 12
+
+
+def test_too_few_steps_are_an_error(spark):
+    rows = [(i, 1.0, 1, float(i * i)) for i in range(60)]
+    points = spark.createDataFrame(rows, "customer_id long, recency double, frequency long, monetary double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        K.fit_kmeans(points, 4, max_iter=1)
