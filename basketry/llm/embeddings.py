@@ -31,7 +31,7 @@ RECALL = 0.98
 def learn_rotation(vectors: np.ndarray, bits: int, seed: int, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection whose signs are the codes: principal axes, turned to fit their own signs."""
     mean = vectors.mean(0)
-    axes = np.linalg.svd(vectors - mean, full_matrices=True)[2][:bits].T
+    axes = np.linalg.eigh((vectors - mean).T @ (vectors - mean))[1][:, ::-1][:, :bits]
     turned = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1], axes.shape[1])))[0]
     flat = (vectors - mean) @ axes
     for _ in range(steps):
