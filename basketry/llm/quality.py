@@ -133,40 +133,54 @@ def _threshold(keys: DataFrame, k: int) -> float:
             return low
 
 
-def resampled(docs: DataFrame, labels: DataFrame, sample_size: int | None = None, id_column: str = "doc_id",
-              text_column: str = "text") -> DataFrame:
-    """Weigh every document by how much it resembles the good ones, and draw a sample.
+def weighed(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """How much every document resembles the good ones: ``doc``, a struct of all its columns, and ``log_weight``.
 
     ``labels`` has ``id_column`` and ``quality``, 1 for good; contradictory labels count as
     bad.  At most ``LABELLED_ROWS`` of the good ones, chosen by a hash of their ids, are used
-    to fit; the other model counts all of ``docs``.  Without good labels all weights are equal.
-
-    Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can clash),
-    ``log_weight`` and ``kept``.  By default as many documents are drawn as resemble good
-    text: the sum of the weights, each counted as 1 at most.  The Gumbel noise comes from a
-    hash of the id, so reruns agree, and rows equal in id and text are kept or dropped
-    together.  Null, empty and blank texts have no features and weight 1.  An empty table
-    gives an empty result.
+    to fit; the other model counts all of ``docs``.  Without good labels all weights are 1,
+    as are those of null, empty and blank texts, which have no features.
     """
     marked = marked_good(docs, labels, id_column, text_column)
     counts = docs.sparkSession.sparkContext.broadcast(_feature_counts(marked))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = [log_weight(features(text.as_py()), counts.value, good) if counts.value[0].any() else 0.0
-                       for text, good in zip(batch.column(1), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["doc", "log_weight"])
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array, good: pa.Array) -> pa.Array:
+        if not counts.value[0].any():
+            return pa.array(np.zeros(len(texts)))
+        return pa.array([log_weight(features(text.as_py()), counts.value, is_good.as_py())
+                         for text, is_good in zip(texts, good)], pa.float64())
+
+    return marked.select("doc", weigh("text", "good").alias("log_weight"))
+
+
+def drawn(weights: DataFrame, sample_size: int | None = None, id_column: str = "doc_id") -> DataFrame:
+    """Draw documents of :func:`weighed` without replacement: its columns, and ``kept``.
 
-    schema = marked.select("doc", F.lit(0.0).alias("log_weight")).schema
+    By default as many are drawn as resemble good text: the sum of the weights, each
+    counted as 1 at most.  The Gumbel noise comes from a hash of the id, so reruns agree,
+    and rows equal in id and text are kept or dropped together.
+    """
     uniform = (F.pmod(F.xxhash64(F.lit("draw"), F.col(f"doc.{id_column}")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = marked.mapInArrow(weigh, schema).withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keys = stored(scored.select("log_weight", "key"), "sampling-keys")
-    n, alike = keys.agg(F.count(F.lit(1)), F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()
+    keyed = stored(weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "weighed-documents")
+    n, alike = keyed.agg(F.count(F.lit(1)), F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()
     k = min(n, round(alike or 0) if sample_size is None else sample_size)
-    kept = F.col("key") >= _threshold(keys, k) if k > 0 else F.lit(False)
-    return scored.select("doc", "log_weight", kept.alias("kept"))
+    kept = F.col("key") >= _threshold(keyed.select("key"), k) if k > 0 else F.lit(False)
+    return keyed.select("doc", "log_weight", kept.alias("kept"))
+
+
+def resampled(docs: DataFrame, labels: DataFrame, sample_size: int | None = None, id_column: str = "doc_id",
+              text_column: str = "text") -> DataFrame:
+    """Weigh every document by how much it resembles the good ones, and draw a sample.
+
+    Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can clash),
+    ``log_weight`` and ``kept``; see :func:`weighed` and :func:`drawn`.  An empty table
+    gives an empty result.
+    """
+    return drawn(weighed(docs, labels, id_column, text_column), sample_size, id_column)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Importance weight of every document, and whether the sample keeps it."""
-    return resampled(docs.select("doc_id", "text"), labels).select("doc.doc_id", "log_weight", "kept")
+    weights = weighed(docs, labels).select(F.struct("doc.doc_id").alias("doc"), "log_weight")
+    return drawn(weights).select("doc.doc_id", "log_weight", "kept")
