@@ -163,7 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                         doc_ids, held, size, number = [], [], 0, number + 1
         if doc_ids:
             yield segment()
-        encoder.words.clear()  # the worker may go on to other work
+        encoder.forget()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

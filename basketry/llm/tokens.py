@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import lru_cache
 
@@ -17,11 +18,11 @@ _BEFORE_WORD = re.compile(r"(?= \S)")
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    For byte-level vocabularies each distinct word is encoded once and looked up
-    afterwards; other tokenizers encode every text whole.
+    For byte-level vocabularies words are encoded once and looked up afterwards, as long
+    as they are among the last ``cached_words`` used; other tokenizers encode every text whole.
     """
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         settings = json.loads(tokenizer_json)
         splitter = settings.get("pre_tokenizer") or {}
@@ -30,7 +31,9 @@ class TextEncoder:
                         and not settings.get("truncation") and not settings.get("padding"))
         self.added = [token["content"] for token in settings.get("added_tokens", [])]
         self.cached_words = cached_words
+        #: Words used lately, and those used before that.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -39,14 +42,21 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return self._whole(texts)
-        if len(self.words) > self.cached_words:
-            self.words.clear()
+        if len(self.words) > self.cached_words // 2:
+            self.older, self.words = self.words, {}
         pieces = [None if any(token in text for token in self.added) else _BEFORE_WORD.split(text)
                   for text in texts]
-        self._learn(set().union(*(words for words in pieces if words)).difference(self.words))
+        missing = set().union(*(words for words in pieces if words)).difference(self.words)
+        known = missing.intersection(self.older)
+        self.words.update((word, self.older[word]) for word in known)
+        self._learn(missing - known)
         return [self._whole([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
                 for text, words in zip(texts, pieces)]
 
+    def forget(self) -> None:
+        """Free the words, for a worker that may go on to other work."""
+        self.words, self.older = {}, {}
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,5 +76,9 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of this Python worker, kept from task to task."""
+    """The encoder of this Python worker, kept from task to task.
+
+    Spark runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(tokenizer_json)
