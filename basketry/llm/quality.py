@@ -101,6 +101,8 @@ def _feature_counts(marked: DataFrame) -> np.ndarray:
                 for k in (0, 1):
                     if found[k]:
                         totals[k] += np.bincount(np.concatenate(found[k]), minlength=BUCKETS)
+        _hashes.clear()
+        pa.system_memory_pool().release_unused()  # the worker may go on to other work
         held = np.flatnonzero(totals.sum(0))
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[1][held]), pa.array(totals[:, held].sum(0))],
                                          ["bucket", "good", "every"])

@@ -8,6 +8,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A byte-level tokenizer never joins a space that precedes a visible character
@@ -22,7 +23,7 @@ class TextEncoder:
     as they are among the last ``cached_words`` used; other tokenizers encode every text whole.
     """
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         settings = json.loads(tokenizer_json)
         splitter = settings.get("pre_tokenizer") or {}
@@ -56,6 +57,7 @@ class TextEncoder:
     def forget(self) -> None:
         """Free the words, for a worker that may go on to other work."""
         self.words, self.older = {}, {}
+        pa.system_memory_pool().release_unused()  # back to the system, not only to Python
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes()
