@@ -29,12 +29,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_invoice_ts(text: Column | str) -> Column:
+def parse_invoice_ts(text: Column | str, layout: str | None = None) -> Column:
     """Parse invoice time text into TIMESTAMP_NTZ; bad or impossible text gives null.
 
     The cast to TIMESTAMP_NTZ never consults the session time zone, so a time
-    inside a daylight-saving gap keeps its wall-clock value.
+    inside a daylight-saving gap keeps its wall-clock value.  ``layout`` is a Spark
+    datetime pattern, such as ``d/M/yyyy H:mm``, for exports that write times otherwise.
     """
+    if layout is not None:
+        # A CSV field is the one place where Spark parses a zone-less time by pattern and gives null for bad text.
+        return F.from_csv(F.trim(_col(text)), F.lit("ts timestamp_ntz"),
+                          {"timestampNTZFormat": layout, "sep": "\u0001"})["ts"]
     # No match extracts '', which try_cast turns into null like any bad text.
     return F.regexp_extract(_col(text), TIME_TEXT_PATTERN, 1).try_cast("timestamp_ntz")
 

@@ -70,14 +70,14 @@ def read_raw_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def type_invoice_lines(raw: DataFrame) -> DataFrame:
+def type_invoice_lines(raw: DataFrame, time_layout: str | None = None) -> DataFrame:
     """Turn raw export rows into typed lines, one output row per input row."""
     return raw.select(
         "invoice_no",
         "stock_code",
         "description",
         F.col("quantity").cast("bigint").alias("quantity"),
-        parse_invoice_ts("invoice_date").alias("invoice_ts"),
+        parse_invoice_ts("invoice_date", time_layout).alias("invoice_ts"),
         F.col("unit_price").cast(MONEY).alias("unit_price"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         "country",
@@ -89,13 +89,14 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return type_invoice_lines(read_raw_invoice_lines(spark, path))
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_invoice_csv(spark: SparkSession, path: str, time_layout: str | None = None) -> DataFrame:
     """Typed lines from a headed CSV export.
 
     Accepts either snake_case headers or the CamelCase ones of the spreadsheet export.
     Every field is read as text first and cast with ``try_cast``, so a bad
     number becomes null instead of failing the job.  Customer ids written as
-    ``17850.0`` (a float export) are read through a decimal.
+    ``17850.0`` (a float export) are read through a decimal.  ``time_layout`` states how
+    times are written, such as ``d/M/yyyy H:mm``, if not as ``yyyy-MM-dd HH:mm:ss``.
     """
     text = (spark.read.option("header", True).option("escape", '"')
             .option("inferSchema", False).csv(path))
@@ -109,4 +110,4 @@ def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("customer_id").try_cast("decimal(20,0)").cast("bigint").alias("customer_id"),
         "country",
     )
-    return type_invoice_lines(raw)
+    return type_invoice_lines(raw, time_layout)

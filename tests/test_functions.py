@@ -26,6 +26,18 @@ def test_parse_keeps_wall_clock_in_a_daylight_saving_gap(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_parse_takes_a_stated_layout_outside_utc(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = [" 10/3/2024 2:30", "31/12/2023 14:05", "31/2/2024 9:00", "2024-03-10 02:30:00", "n/a", "", None]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(parse_invoice_ts("t", "d/M/yyyy H:mm")).collect()]
+        assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2023, 12, 31, 14, 5)] + [None] * 5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_elapsed_days_are_24_hour_periods(spark):
     df = spark.createDataFrame([(dt.datetime(2021, 1, 1, 23), dt.datetime(2021, 1, 2, 1)),
                                 (dt.datetime(2021, 1, 1, 12), dt.datetime(2021, 1, 17, 11, 59)),
