@@ -25,7 +25,9 @@ from basketry.functions.columns import (
     round_half_even,
     short_id,
 )
+from basketry.operators.kmeans import global_positions
 from basketry.operators.ranking import top_n
+from basketry.session import reliable_checkpoint
 
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
 
@@ -144,6 +146,31 @@ def min_max_scale(df: DataFrame, cols: list[str] | None = None, suffix: str = "_
     return out.select(*df.columns, *scaled)
 
 
+def rfm_scores(exact: DataFrame) -> DataFrame:
+    """Every customer's 1-5 score per measure (5 is best) and the three digits as ``rfm_code``.
+
+    A score is ``1 + floor(5 w / n)`` for ``w`` strictly worse customers among ``n``, so equal
+    values score alike.  That is one more than the number of fifth boundaries, in order from
+    the worst value, that are strictly worse; only those four values per measure are collected.
+    """
+    customers = reliable_checkpoint(exact.select(*RFM_COLUMNS))
+    n = customers.count()
+    boundaries = [(fifth * n + 4) // 5 - 1 for fifth in range(1, 5)]
+    scores = []
+    for measure, worst_is_high in [("recency", True), ("frequency", False), ("monetary", False)]:
+        column = F.col(measure)
+        ranked = global_positions(customers.select(measure, "customer_id"),
+                                  [column.desc() if worst_is_high else column.asc(), F.col("customer_id")])
+        at = {r["position"]: r[measure] for r in ranked.filter(F.col("position").isin(boundaries)).collect()}
+        score = F.lit(1)
+        for edge in (at[b] for b in boundaries if b in at):
+            score += (column < F.lit(edge) if worst_is_high else column > F.lit(edge)).cast("int")
+        scores.append(score.alias(f"{measure[0]}_score"))
+    return customers.select("customer_id", "recency", "frequency", "monetary", *scores).select(
+        "customer_id", "recency", "frequency", F.col("monetary").cast("double").alias("monetary"),
+        "r_score", "f_score", "m_score", F.concat("r_score", "f_score", "m_score").alias("rfm_code"))
+
+
 def valid_report_windows(windows: DataFrame) -> DataFrame:
     """Saved requests with both dates set and start on or before end."""
     return windows.filter(

@@ -217,3 +217,36 @@ def segments_by_window(rfm_windows: DataFrame, windows: DataFrame, default_k: in
                                        F.lit(ks[g]).alias("k"), "cluster")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def segment_migration(rfm_windows: DataFrame, windows: DataFrame, k: int = 5, steps: int = 10) -> DataFrame:
+    """Customers moving between spend clusters from one saved window to the next.
+
+    Every window with at least ``k`` customers gets the reproducible k-cluster partition, all of
+    them in one grouped fit.  Windows follow each other by start date, end date and id.  A null
+    ``from_cluster`` marks newcomers, a null ``to_cluster`` customers who are gone.
+    """
+    pinned = K.pin_points(rfm_windows, K.RAW_FEATURES, group=F.col("window_id"))
+    ks = {group: k for group, n in K.group_sizes(pinned).items() if n >= k}
+    if not ks:
+        return rfm_windows.sparkSession.createDataFrame(
+            [], "from_window_id bigint, to_window_id bigint, from_cluster int, to_cluster int, "
+                "customer_count bigint, from_share double")
+    fits = K.fit_groups(pinned, ks, K.RAW_FEATURES, steps=steps)
+    labels = next(iter(fits.values())).shared.select(F.col("group").alias("window_id"), "customer_id", "cluster")
+    # The saved requests are few; their order needs no distributed sort.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("start_date", "end_date", "window_id")
+    pairs = (windows.filter(F.col("window_id").isin(list(ks)))
+             .select(F.col("window_id").alias("from_window_id"),
+                     F.lead("window_id").over(in_order).alias("to_window_id"))
+             .filter("to_window_id is not null"))
+    keys = ["from_window_id", "to_window_id", "customer_id"]
+    first = pairs.join(labels, F.col("from_window_id") == F.col("window_id")).select(
+        *keys, F.col("cluster").alias("from_cluster"))
+    second = pairs.join(labels, F.col("to_window_id") == F.col("window_id")).select(
+        *keys, F.col("cluster").alias("to_cluster"))
+    moves = (first.join(second, keys, "full").groupBy("from_window_id", "to_window_id", "from_cluster", "to_cluster")
+             .agg(F.count(F.lit(1)).alias("customer_count")))
+    leaving = Window.partitionBy("from_window_id", "to_window_id", "from_cluster")
+    return moves.withColumn("from_share", F.when(
+        F.col("from_cluster").isNotNull(), F.col("customer_count") / F.sum("customer_count").over(leaving)))

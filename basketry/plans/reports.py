@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import customers as C
 from basketry.operators import distributions as D
 from basketry.operators import geography as G
+from basketry.operators import history as H
 from basketry.operators import lines as L
 from basketry.operators import overview as O
 from basketry.operators import products as P
 from basketry.operators import rfm as R
+from basketry.operators import sales
 from basketry.operators import segments as S
 from basketry.plans import tables as T
+from basketry.sources import TYPED_COLUMNS
 
 
 def _window(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +51,7 @@ def load_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     stats = jobs.load_invoice_lines(spark, folder, out)
     logging.getLogger("basketry").info("typed %d lines, %d without a parseable time",
                                        stats["rows"], stats["null_times"])
-    return jobs.read_typed_lines(spark, out)
+    return jobs.read_typed_lines(spark, out).select(*TYPED_COLUMNS)
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +127,11 @@ def min_max_scale(spark: SparkSession, folder: str) -> DataFrame:
     return R.min_max_scale(_rfm(spark, folder))
 
 
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from 1 to 5 on recency, frequency and monetary for every customer."""
+    return R.rfm_scores(R.rfm_exact(_window(spark, folder)))
+
+
 def rfm_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """RFM per valid saved report window, all windows in one job."""
     return R.rfm_by_window(T.invoice_lines(spark, folder), T.report_windows(spark, folder))
@@ -170,6 +178,21 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return C.customer_360(_window(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again in later months."""
+    return H.cohort_retention(_window(spark, folder))
+
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the days between consecutive purchases."""
+    return H.repeat_purchase_intervals(_window(spark, folder))
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the purchase that it most likely undoes."""
+    return H.match_returns(_window(spark, folder))
+
+
 # --- products --------------------------------------------------------------
 
 def product_quantities(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +275,16 @@ def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return P.product_scorecard(T.invoice_lines(spark, folder))
 
 
+def category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, customers and return rate per merchandising category."""
+    return sales.category_report(T.invoice_lines(spark, folder), T.product_categories(spark, folder))
+
+
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together on more than ten invoices."""
+    return sales.basket_pairs(_window(spark, folder))
+
+
 # --- countries -------------------------------------------------------------
 
 def country_line_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +339,11 @@ def profit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return O.profit_totals(_window(spark, folder))
 
 
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales, invoices and customers per month and country, with growth."""
+    return sales.monthly_sales(_window(spark, folder))
+
+
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Write every chart table of the default-range dashboard; return the headline row."""
     from basketry.plans import jobs
@@ -403,6 +441,12 @@ def segments_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return S.segments_by_window(R.rfm_by_window(lines, windows), windows)
 
 
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between spend clusters from one saved report window to the next."""
+    windows = T.report_windows(spark, folder)
+    return S.segment_migration(R.rfm_by_window(T.invoice_lines(spark, folder), windows), windows)
+
+
 def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation job (diagnostics, segment tables, merge) and return the segments table."""
     from basketry.plans import jobs

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.sources import (
     read_gazetteer,
     read_invoice_lines,
+    read_product_categories,
     read_report_windows,
     read_segment_personas,
 )
@@ -32,3 +33,7 @@ def segment_personas(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_windows(spark: SparkSession, folder: str) -> DataFrame:
     return read_report_windows(spark, table_path(folder, "report_windows"))
+
+
+def product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return read_product_categories(spark, table_path(folder, "product_categories"))

@@ -9,15 +9,18 @@ from basketry.sources.invoices import (
     type_invoice_lines,
 )
 from basketry.sources.lookups import (
+    CATEGORY_SCHEMA,
     GAZETTEER_SCHEMA,
     PERSONA_SCHEMA,
     REPORT_WINDOW_SCHEMA,
     read_gazetteer,
+    read_product_categories,
     read_report_windows,
     read_segment_personas,
 )
 
 __all__ = [
+    "CATEGORY_SCHEMA",
     "GAZETTEER_SCHEMA",
     "PERSONA_SCHEMA",
     "RAW_SCHEMA",
@@ -26,6 +29,7 @@ __all__ = [
     "read_gazetteer",
     "read_invoice_csv",
     "read_invoice_lines",
+    "read_product_categories",
     "read_raw_invoice_lines",
     "read_report_windows",
     "read_segment_personas",

@@ -1,4 +1,4 @@
-"""Small fixed lookup tables: country coordinates, personas, saved requests."""
+"""Small fixed lookup tables: country coordinates, product categories, personas, saved requests."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ GAZETTEER_SCHEMA = StructType([
     StructField("longitude", DoubleType()),
 ])
 
+CATEGORY_SCHEMA = StructType([
+    StructField("stock_code", StringType()),
+    StructField("category", StringType()),
+])
+
 PERSONA_SCHEMA = StructType([
     StructField("cluster_rank", IntegerType()),
     StructField("persona", StringType()),
@@ -46,6 +51,10 @@ def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, GAZETTEER_SCHEMA)
 
 
+def read_product_categories(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, CATEGORY_SCHEMA)
+
+
 def read_segment_personas(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, PERSONA_SCHEMA)
 

@@ -9,7 +9,7 @@ import pytest
 from basketry.plans import reports, streams
 from basketry.plans.sql import available, reference_sql
 
-TABLES = ["invoice_lines", "gazetteer", "segment_personas", "report_windows"]
+TABLES = ["invoice_lines", "gazetteer", "product_categories", "segment_personas", "report_windows"]
 
 
 def norm(v):
