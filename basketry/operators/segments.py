@@ -184,10 +184,10 @@ def kmeans_quantile_seeded(rfm_rows: DataFrame, k: int = 5, steps: int = 10) ->
     return fit.labelled.select(*SEGMENT_COLUMNS, F.lit(fit.inertia).alias("inertia"))
 
 
-def silhouette_estimate(rfm_rows: DataFrame, k: int = 5, steps: int = 10, per_cluster: int = 2000) -> DataFrame:
+def silhouette_estimate(rfm_rows: DataFrame, k: int = 5, steps: int = 10, cells: int = 2000) -> DataFrame:
     """Estimated mean silhouette of the reproducible k-cluster partition."""
     fit = K.fit_kmeans(rfm_rows, k, K.RAW_FEATURES, method="quantile", steps=steps)
-    est = estimated_silhouette(fit.labelled, K.RAW_FEATURES, "cluster", per_cluster)
+    est = estimated_silhouette(fit.labelled, K.RAW_FEATURES, "cluster", cells)
     return est.select(F.lit(k).alias("k"),
                       F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("silhouette"))).alias("silhouette"),
                       F.lit(True).alias("is_estimate"))

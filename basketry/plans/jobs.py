@@ -9,6 +9,7 @@ overwritten or deleted.  ``read_table`` returns a table's latest version.
 Command line::
 
     python -m basketry.plans.jobs load      <input folder> <output folder>
+    python -m basketry.plans.jobs quality   <input folder> <output folder>
     python -m basketry.plans.jobs dashboard <input folder> <output folder> [start end]
     python -m basketry.plans.jobs rfm       <input folder> <output folder>
     python -m basketry.plans.jobs segments  <input folder> <output folder> [k]
@@ -30,6 +31,7 @@ from basketry.operators import overview as O
 from basketry.operators import products as P
 from basketry.operators import rfm as R
 from basketry.operators import segments as S
+from basketry.operators.quality import invoice_line_quality as count_failures
 from basketry.plans import tables as T
 from basketry.session import reliable_checkpoint
 from basketry.sources import read_raw_invoice_lines, type_invoice_lines
@@ -81,6 +83,13 @@ def _publish(spark: SparkSession, out: str, name: str, df: DataFrame, version: i
     KeyedTable(spark, f"{out}/{name}").replace(df, version)
 
 
+def invoice_line_quality(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Publish the data checks of the raw export as ``<out>/invoice_line_quality``."""
+    raw = read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines"))
+    _publish(spark, out, "invoice_line_quality", count_failures(raw), _run_version())
+    return read_table(spark, out, "invoice_line_quality")
+
+
 def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
     """The typed lines a previous :func:`load_invoice_lines` published.
 
@@ -186,6 +195,8 @@ def main(argv: list[str]) -> None:
     spark = build_session(app_name=f"basketry-{job}")
     if job == "load":
         print(load_invoice_lines(spark, folder, out))
+    elif job == "quality":
+        invoice_line_quality(spark, folder, out).show(truncate=False)
     elif job == "dashboard":
         start, end = (rest + [None, None])[:2]
         dashboard(spark, folder, out, start, end).show(truncate=False)

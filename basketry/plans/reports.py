@@ -140,10 +140,9 @@ def rfm_by_window(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality ---------------------------------------------------------------
 
 def invoice_line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows failing each of nine data checks on the raw export."""
-    from basketry.operators.quality import invoice_line_quality as quality
-    from basketry.sources import read_raw_invoice_lines
-    return quality(read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines")))
+    """Publish the rows failing each of nine data checks on the raw export; return that table."""
+    from basketry.plans import jobs
+    return jobs.invoice_line_quality(spark, folder, _job_folder(spark, "invoice_line_quality"))
 
 
 # --- customers -------------------------------------------------------------

@@ -115,7 +115,7 @@ def test_quantile_seeded_matches_numpy(medium_rfm):
 def test_silhouette_estimate_within_five_percent(medium_rfm):
     fit = K.fit_kmeans(medium_rfm, 5, method="quantile", steps=10)
     exact = exact_silhouettes(fit.labelled, K.RAW_FEATURES, ["cluster"]).collect()[0].silhouette
-    est = estimated_silhouette(fit.labelled, K.RAW_FEATURES, "cluster", per_cluster=100).collect()[0].silhouette
+    est = estimated_silhouette(fit.labelled, K.RAW_FEATURES, "cluster", cells=100).collect()[0].silhouette
     assert abs(est - exact) <= 0.05 * abs(exact)
 
 
