@@ -75,13 +75,18 @@ def log_weight(found: np.ndarray, counts: np.ndarray, labelled_good: bool) -> fl
     return float(own @ np.log((good * scale + PRIOR) / (every + PRIOR)))
 
 
+def good_ids(labels: DataFrame, id_column: str) -> DataFrame:
+    """Ids ``labelled`` good, each once; contradictory labels count as bad."""
+    return (labels.groupBy(id_column).agg(F.min("quality").alias("quality")).where("quality = 1")
+            .select(F.col(id_column).alias("labelled")))
+
+
 def marked_good(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Rows of ``docs`` as a struct ``doc``, their ``text`` as bytes, and whether they are labelled ``good``.
 
     At most ``LABELLED_ROWS`` ids, chosen by hash, are marked, so that they can be broadcast.
     """
-    good = (labels.groupBy(id_column).agg(F.min("quality").alias("quality")).where("quality = 1")
-            .select(F.col(id_column).alias("labelled")).orderBy(F.xxhash64("labelled"), "labelled").limit(LABELLED_ROWS))
+    good = good_ids(labels, id_column).orderBy(F.xxhash64("labelled"), "labelled").limit(LABELLED_ROWS)
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
                        F.col(text_column).cast("binary").alias("text"), F.col(id_column).alias("id")).join(
         F.broadcast(good), F.col("id") == F.col("labelled"), "left").select(

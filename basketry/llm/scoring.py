@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.quality import marked_good
+from basketry.llm.quality import good_ids
 
 #: The table of counts grows with the corpus, one slot for so many bytes of text, up to what can be broadcast.
 BYTES_PER_SLOT = 128
@@ -100,13 +100,19 @@ def cross_entropy_scores(docs: DataFrame, labels: DataFrame, id_column: str = "d
                          text_column: str = "text") -> DataFrame:
     """Score every document by its loss under the target model less that under the background model.
 
+    ``labels`` has ``id_column`` and ``quality``, 1 for good; contradictory labels count as bad.
+    Every document labelled good is counted in the target model.
+
     Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can clash);
     ``n_tokens``; ``target_loss`` and ``background_loss`` per token; and ``score``, their
     difference: the lower, the more like the texts labelled good.  Null, empty and blank
     texts have no tokens and score 0.  Without good labels every score leans on an empty
     target model and is 0.  An empty table gives an empty result.
     """
-    marked = marked_good(docs, labels, id_column, text_column)
+    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                         F.col(text_column).cast("binary").alias("text"), F.col(id_column).alias("id")).join(
+        good_ids(labels, id_column), F.col("id") == F.col("labelled"), "left").select(
+        "doc", "text", F.col("labelled").isNotNull().alias("good"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (size // BYTES_PER_SLOT).bit_length()))
     counts = _counts(marked, slots)

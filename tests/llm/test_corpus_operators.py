@@ -164,6 +164,12 @@ def test_quality_and_language_model_scores_take_odd_rows(docs, labels):
     assert quality.quality_report(docs, labels.limit(0)).where("log_weight != 0").count() == 0
 
 
+def test_target_model_counts_every_good_text(docs, labels, monkeypatch):
+    wanted = scoring.scoring_report(docs, labels).orderBy("doc_id").collect()
+    monkeypatch.setattr(quality, "LABELLED_ROWS", 1)
+    assert scoring.scoring_report(docs, labels).orderBy("doc_id").collect() == wanted
+
+
 def test_quality_of_held_out_documents(spark, small_folder):
     """Documents whose labels the fit did not see are kept if good and dropped if bad."""
     labels = spark.read.parquet(f"{small_folder}/../sf0.01/labels.parquet")
