@@ -1,8 +1,12 @@
 """Cross-entropy difference scores from matched n-gram language models.
 
 A target model is counted on texts labelled good, a background model on all texts.
-Both are bigram models over one hashed vocabulary with the same smoothing, so the
-difference of their losses per token says how much a text resembles the target.
+Both are bigram models over one vocabulary with the same smoothing, so the difference
+of their losses per token says how much a text resembles the target.
+
+Words and pairs are known by 63 bits of a hash.  Documents are counted in chunks, and each
+chunk is told the corpus counts of what it holds.  So no step needs the whole table of
+counts, and even the most frequent word is one entry per chunk.
 """
 
 from __future__ import annotations
@@ -10,90 +14,112 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.quality import good_ids
+from basketry.llm.storage import stored
 
-#: The table of counts grows with the corpus, one slot for so many bytes of text, up to what can be broadcast.
-BYTES_PER_SLOT = 128
-LEAST_SLOTS, MOST_SLOTS = 1 << 18, 1 << 23
+#: Text of the documents that are counted and scored together.
+CHUNK_BYTES = 16 << 20
+#: Counts are summed in ranges of hashes: at least so many, and one for so many bytes of text.
+LEAST_RANGES, RANGE_BYTES = 1024, 32 << 20
 #: Share of each word model that is spread evenly over the vocabulary.
 UNSEEN = 0.1
 #: Weight, in counts, of the word model within the pair model.
 BACKOFF = 5.0
 
-_START = np.uint64(0x9E3779B97F4A7C15)
+_START = np.uint64(0x9E3779B97F4A7C14)
 _PAIR = np.uint64(0xBF58476D1CE4E5B9)
+_ONE = np.uint64(1)
+
 
+def hashes_of(text: bytes | None) -> np.ndarray:
+    """Hashes of a start mark and a text's n words, which are even, then of its n pairs, which are odd.
 
-def slots_of(text: bytes | None, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token of a text: the slots of the word, of the word before it, and of both as a pair."""
-    digest = xxhash.xxh3_64_intdigest
-    words = np.array([_START, *map(digest, (text or b"").split())], np.uint64)
-    pairs = words[:-1] * _PAIR + words[1:]
-    mask = np.uint64(slots - 1)
-    words, pairs = ((x ^ (x >> np.uint64(32))) & mask for x in (words, pairs))
-    return words[1:].astype(np.int64), words[:-1].astype(np.int64), pairs.astype(np.int64)
+    A text without words has none.
+    """
+    words = np.array([_START, *map(xxhash.xxh3_64_intdigest, (text or b"").split())], np.uint64) & ~_ONE
+    return np.concatenate([words, words[:-1] * _PAIR + words[1:] | _ONE]) if len(words) > 1 else words[:0]
 
 
-def losses(text: bytes | None, counts: np.ndarray, totals: np.ndarray, is_target: bool) -> tuple[int, float, float]:
+def losses(text: bytes | None, known: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_words: int,
+           is_target: bool) -> tuple[int, float, float]:
     """Tokens of a text and their mean loss in nats under the target and the background model.
 
-    The text's own counts are taken out of the models first, as if it had not been seen.
+    ``counts`` has a row for good and one for all texts, and a column per hash in ``known``, which
+    is sorted and ends with one that no text has.  ``totals`` are the tokens of both, ``n_words``
+    the size of the vocabulary.  The text's own counts are taken out of the models first, as if
+    it had not been seen.
     """
-    slots = counts.shape[1]
-    word, before, pair = slots_of(text, slots)
-    n = len(word)
+    held, place, own = np.unique(hashes_of(text), return_inverse=True, return_counts=True)
+    n = len(place) // 2
     if not n:
         return 0, 0.0, 0.0
-    held, own = np.unique(np.concatenate([word, before[:1], pair]), return_counts=True)
+    at = np.searchsorted(known, held)
     found = []
     for model, counted in ((0, is_target), (1, True)):
-        left = counts[model, held].astype(float) - own * counted
-        of = lambda slot: np.maximum(left[np.searchsorted(held, slot)], 0.0)
-        single = (1 - UNSEEN) * of(word) / max(1.0, totals[model] - n * counted) + UNSEEN / slots
-        found.append(float(-np.log((np.minimum(of(pair), of(before)) + BACKOFF * single) / (of(before) + BACKOFF)).mean()))
+        left = np.where(known[at] == held, counts[model, at] - own * counted, 0).astype(float)[place]
+        before, word, pair = left[:n], left[1:n + 1], left[n + 1:]
+        single = (1 - UNSEEN) * word / max(1.0, totals[model] - n * counted) + UNSEEN / n_words
+        found.append(float(-np.log((pair + BACKOFF * single) / (before + BACKOFF)).mean()))
     return n, found[0], found[1]
 
 
-def _counts(marked: DataFrame, slots: int) -> np.ndarray:
-    """Words and pairs per slot in good and in all texts, over every row."""
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _corpus_counts(marked: DataFrame, ranges: int) -> DataFrame:
+    """For each chunk and range of hashes: corpus counts of what the chunk holds, and the range's totals.
+
+    What stands only once in the corpus is left out.
+    """
+    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+
+    def packed(chunk: int, found: tuple[list, list]) -> pa.RecordBatch:
+        hashes = np.concatenate([np.empty(0, np.uint64), *found[0], *found[1]])
+        held, place, every = np.unique(hashes, return_inverse=True, return_counts=True)
+        good = np.bincount(place[sum(map(len, found[0])):], minlength=len(held))
+        cuts = [0, *np.searchsorted(held, edges).tolist(), len(held)]
+        columns = held, good.astype(np.uint32), every.astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(range(ranges), pa.int64()), pa.array([chunk] * ranges, pa.int64()),
+             *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in columns)],
+            ["range", "chunk", "hashes", "good", "every"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, slots), np.uint32)
+        at, found = None, ([], [])
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                found: tuple[list, list] = ([], [])
-                part = batch.slice(at, 500)
-                for is_good, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    word, before, pair = slots_of(text.as_py(), slots)
-                    found[is_good].extend([word, before[:1], pair])
-                for is_good in (0, 1):
-                    if found[is_good]:
-                        held, n = np.unique(np.concatenate(found[is_good]), return_counts=True)
-                        totals[1, held] += n.astype(np.uint32)
-                        if is_good:
-                            totals[0, held] += n.astype(np.uint32)
-        held = np.flatnonzero(totals[1])
-        for at in range(0, len(held), 100_000):
-            some = held[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(x[some].astype(np.int64)) for x in totals)],
-                                             ["slot", "good", "every"])
-
-    def block(rows: pd.DataFrame) -> pd.DataFrame:
-        held = np.zeros((2, 1 << 16), np.uint32)
-        held[:, rows["slot"] % (1 << 16)] = np.minimum(rows[["good", "every"]].to_numpy().T, 0xFFFFFFFF)
-        return pd.DataFrame({"block": [rows["slot"].iat[0] >> 16], "counts": [held.tobytes()]})
-
-    sums = (marked.select("good", "text").mapInArrow(count, "slot long, good long, every long")
-            .groupBy("slot").agg(F.sum("good").alias("good"), F.sum("every").alias("every")))
-    counts = np.zeros((2, slots), np.uint32)
-    for at, held in sums.groupBy(F.shiftright("slot", 16)).applyInPandas(block, "block long, counts binary").collect():
-        counts[:, at << 16:(at + 1) << 16] = np.frombuffer(held, np.uint32).reshape(2, -1)
-    return counts
+            for chunk, is_good, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if chunk != at:
+                    if at is not None:
+                        yield packed(at, found)
+                    at, found = chunk, ([], [])
+                found[is_good].append(hashes_of(text.as_py()))
+        if at is not None:
+            yield packed(at, found)
+
+    def add(rows: pa.Table) -> pa.Table:
+        held, place = np.unique(_joined(rows["hashes"], np.uint64), return_inverse=True)
+        good, every = (np.bincount(place, _joined(rows[name], np.uint32), len(held)).astype(np.int64)
+                       for name in ("good", "every"))
+        pairs = held & _ONE == 1
+        sizes = [len(x) // 8 for x in rows["hashes"].to_pylist()]
+        asked = [mine[every[mine] > 1] for mine in np.split(place, np.cumsum(sizes)[:-1])]
+        totals = good[pairs].sum(), every[pairs].sum(), len(held) - pairs.sum()
+        return pa.table([rows["range"], rows["chunk"],
+                         *(pa.array([x[mine].tobytes() for mine in asked], pa.binary()) for x in (held, good, every)),
+                         *(pa.array([int(x)] * len(asked), pa.int64()) for x in totals)],
+                        ["range", "chunk", "hashes", "good", "every", "n_good", "n_every", "n_words"])
+
+    return (marked.select("chunk", "good", "text")
+            .mapInArrow(count, "range long, chunk long, hashes binary, good binary, every binary")
+            .groupBy("range").applyInArrow(add, "range long, chunk long, hashes binary, good binary, every binary, "
+                                                "n_good long, n_every long, n_words long"))
 
 
 def cross_entropy_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
@@ -109,29 +135,36 @@ def cross_entropy_scores(docs: DataFrame, labels: DataFrame, id_column: str = "d
     texts have no tokens and score 0.  Without good labels every score leans on an empty
     target model and is 0.  An empty table gives an empty result.
     """
-    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-                         F.col(text_column).cast("binary").alias("text"), F.col(id_column).alias("id")).join(
+    size, n = docs.agg(F.sum(F.octet_length(text_column)), F.count(F.lit(1))).first()
+    rows = CHUNK_BYTES * n // (size or 1) + 1
+    # Stored, so that both passes see the same chunks: rows that follow each other in a partition.
+    marked = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(id_column).alias("id")).join(
         good_ids(labels, id_column), F.col("id") == F.col("labelled"), "left").select(
-        "doc", "text", F.col("labelled").isNotNull().alias("good"))
-    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (size // BYTES_PER_SLOT).bit_length()))
-    counts = _counts(marked, slots)
-    totals = counts.sum(1, dtype=np.float64) / 2
-    model = docs.sparkSession.sparkContext.broadcast((counts, totals))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [losses(text.as_py(), *model.value, is_good)
-                    for text, is_good in zip(batch.column(1), batch.column(2).to_pylist())]
-            n, target, background = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(target, pa.float64()),
-                                              pa.array(background, pa.float64())],
-                                             ["doc", "n_tokens", "target_loss", "background_loss"])
-
-    schema = marked.select("doc", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("target_loss"),
-                           F.lit(0.0).alias("background_loss")).schema
-    difference = F.col("target_loss") - F.col("background_loss") if counts[0].any() else F.lit(0.0)
-    return marked.mapInArrow(score, schema).withColumn("score", difference)
+        "doc", F.col("labelled").isNotNull().alias("good"),
+        F.expr(f"monotonically_increasing_id() div {rows}").alias("chunk")), "marked-documents")
+    counts = _corpus_counts(marked.withColumn("text", F.col("doc")[text_column].cast("binary")),
+                            max(LEAST_RANGES, (size or 0) // RANGE_BYTES))
+    text_at = [c.lower() for c in docs.columns].index(text_column.lower())
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        # A chunk that two tasks counted has two answers of each range.
+        ranges = np.unique(answers["range"].to_numpy(), return_index=True)[1]
+        n_good, n_every, n_words = (int(answers[name].to_numpy()[ranges].sum()) for name in ("n_good", "n_every", "n_words"))
+        known, first = np.unique(_joined(answers["hashes"], np.uint64), return_index=True)
+        held = np.zeros((2, len(known) + 1), np.int64)
+        held[:, :-1] = [_joined(answers[name], np.int64)[first] for name in ("good", "every")]
+        known = np.append(known, np.uint64(0xFFFFFFFFFFFFFFFF))
+        texts = pc.struct_field(chunk["doc"], [text_at]).cast(pa.binary())
+        found = [losses(text.as_py(), known, held, (n_good, n_every), n_words, is_good)
+                 for text, is_good in zip(texts, chunk["good"].to_pylist())]
+        n, target, background = (np.array(x) for x in zip(*found))
+        return pa.table([chunk["doc"], pa.array(n, pa.int64()), pa.array(target, pa.float64()),
+                         pa.array(background, pa.float64()), pa.array((target - background) * (n_good > 0), pa.float64())],
+                        ["doc", "n_tokens", "target_loss", "background_loss", "score"])
+
+    schema = marked.select("doc", *(F.lit(0).cast(kind).alias(name) for name, kind in (
+        ("n_tokens", "long"), ("target_loss", "double"), ("background_loss", "double"), ("score", "double")))).schema
+    return marked.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, schema)
 
 
 def scoring_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -164,6 +164,36 @@ def test_quality_and_language_model_scores_take_odd_rows(docs, labels):
     assert quality.quality_report(docs, labels.limit(0)).where("log_weight != 0").count() == 0
 
 
+def test_language_model_scores_against_plain_counts(spark, monkeypatch):
+    """More words and pairs than fit a small table of counts, in several chunks."""
+    monkeypatch.setattr(scoring, "CHUNK_BYTES", 1 << 20)
+    rng = np.random.default_rng(7)
+    texts = [[f"w{x}" for x in np.where(rng.random(1000) < 0.5, rng.zipf(1.5, 1000) % 1000, rng.integers(10**9, size=1000))]
+             for _ in range(400)]
+    good = range(0, 400, 3)
+    single, before, pairs = ([Counter(), Counter()] for _ in range(3))
+    for i, text in enumerate(texts):
+        for model in (0, 1) if i in good else (1,):
+            single[model].update(text)
+            before[model].update(["", *text])
+            pairs[model].update(zip(["", *text], text))
+    found = {row.doc_id: row for row in scoring.scoring_report(
+        spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(i, 1) for i in good], "doc_id long, quality int")).collect()}
+    for i in (0, 1, 398, 399):
+        text, wanted = texts[i], []
+        own = Counter(["", *text]), Counter(zip(["", *text], text))
+        for model in (0, 1):
+            counted = model == 1 or i in good
+            left = lambda counts, of, mine: counts[of] - mine[of] * counted
+            total = single[model].total() - len(text) * counted
+            wanted.append(-np.mean([np.log(
+                (left(pairs[model], (a, b), own[1]) + scoring.BACKOFF * (
+                    (1 - scoring.UNSEEN) * left(single[model], b, own[0]) / total + scoring.UNSEEN / len(before[1])))
+                / (left(before[model], a, own[0]) + scoring.BACKOFF)) for a, b in zip(["", *text], text)]))
+        assert (found[i].target_loss, found[i].background_loss) == pytest.approx(wanted)
+
+
 def test_target_model_counts_every_good_text(docs, labels, monkeypatch):
     wanted = scoring.scoring_report(docs, labels).orderBy("doc_id").collect()
     monkeypatch.setattr(quality, "LABELLED_ROWS", 1)
