@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from basketry.llm.contamination import contamination, is_contaminated
 from basketry.llm.mixing import mixed, word_count
-from basketry.llm.quality import resampled
+from basketry.llm.quality import weighed
 from basketry.llm.queries import read, tokenizer_path
 from basketry.llm.simhash import simhash_groups
 from basketry.llm.storage import stored
 from basketry.llm.token_files import token_digests
 
+#: Importance weight below which a document is clearly unlike good text.
+LEAST_WEIGHT = 0.05
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that importance resampling towards good text leaves out."""
-    return resampled(docs, read(spark, folder, "labels")).where("kept").select("doc.*")
+    """Drop the documents that are clearly unlike good text; none goes by chance."""
+    return weighed(docs, read(spark, folder, "labels")).where(F.exp("log_weight") >= LEAST_WEIGHT).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketry.llm import (contamination, embeddings, mixing, passages, preferences, quality, scoring, simhash,
                           token_files, warc)
 from basketry.llm.bk_tree import BKForest
@@ -209,6 +210,22 @@ def test_quality_of_held_out_documents(spark, small_folder):
     assert (held["kept"] == (held["quality"] == 1)).mean() > 0.97
 
 
+def test_quality_filter_loses_no_clean_document(spark, small_folder, monkeypatch):
+    rng = np.random.default_rng(11)
+    alike = spark.createDataFrame([(i, " ".join(rng.choice(WORDS, 12))) for i in range(400)], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read", lambda *_: spark.createDataFrame(
+        [(i, 1) for i in range(0, 400, 3)], "doc_id long, quality int"))
+    assert corpus_pipeline.keep_good(spark, alike, "").count() == 400
+
+    labels = spark.read.parquet(f"{small_folder}/../sf0.01/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "read", lambda *_: labels.where("doc_id % 2 = 0"))
+    docs = spark.read.parquet(f"{small_folder}/../sf0.01/documents.parquet")
+    kept = {row.doc_id for row in corpus_pipeline.keep_good(spark, docs, "").select("doc_id").collect()}
+    held = labels.where("doc_id % 2 = 1").toPandas()
+    assert set(held["doc_id"][held["quality"] == 1]) <= kept
+    assert held["doc_id"][held["quality"] == 0].isin(kept).mean() < 0.05
+
+
 def test_empty_tables(spark, docs, labels):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
