@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import contamination, embeddings, mixing, passages, quality, scoring, simhash, token_files, warc
+from basketry.llm import (bpe, contamination, embeddings, mixing, passages, quality, scoring, simhash, target_sampling,
+                          token_files, warc)
 from basketry.plans.tables import table_path
 
 
@@ -62,3 +63,13 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that also stands elsewhere out of all documents."""
     return passages.passage_report(read(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that most resemble the benchmark's texts."""
+    return target_sampling.sampling_report(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, decode the ids again, and digest both."""
+    return bpe.round_trip_report(read(spark, folder, "documents"), tokenizer_path())
