@@ -104,6 +104,11 @@ class FragmentEncoder(dict):
                 else np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
                 for text in texts]
 
+    def forget(self) -> None:
+        """Free the memory of a worker that may go on to other work."""
+        self.clear()
+        pa.system_memory_pool().release_unused()  # back to the system, not only to Python
+
     def _fragments(self, text: bytes) -> bytes:
         found, start = [], 0
         for at in range(0, len(text), CUT_BYTES):

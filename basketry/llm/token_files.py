@@ -27,8 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.bpe import fragment_encoder
 from basketry.llm.storage import new_folder
-from basketry.llm.tokens import text_encoder
 
 MAGIC = b"PACKIDS1"
 HEADER = struct.Struct("<8s4I3Q")
@@ -138,11 +138,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
-    bits = id_bits(max(text_encoder(vocabulary).tokenizer.get_vocab_size(), end_id + 1))
+    bits = id_bits(max(fragment_encoder(vocabulary).tokenizer.get_vocab_size(), end_id + 1))
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = text_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, shard, number = fragment_encoder(vocabulary), TaskContext.get().partitionId(), 0
         doc_ids, held, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                found = encoder.encode([text or b"" for text in part.column(1).to_pylist()])
                 for doc_id, ids in zip(part.column(0).to_pylist(), found):
                     doc_ids.append(doc_id)
                     held.append(ids + end)
@@ -165,7 +165,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield segment()
         encoder.forget()
 
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = texts.repartitionByRange(total // file_text_bytes + 1, "id").sortWithinPartitions("id")
     # The text sink writes each value's bytes as they are, followed by the separator.
