@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -165,13 +166,19 @@ def decoded(ids: DataFrame, tokenizer_file: str) -> DataFrame:
     Bytes that are no UTF-8 become U+FFFD.  Null and empty arrays give an empty text, and ids
     that the vocabulary lacks give nothing.
     """
-    tokens = token_bytes(Tokenizer.from_str(_read(tokenizer_file)))
+    tokens = pa.array([*token_bytes(Tokenizer.from_str(_read(tokenizer_file))), b""], pa.binary())
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        known = dict(enumerate(tokens))
-        return pa.array([b"".join([known.get(i, b"") for i in row.as_py() or ()]).decode("utf-8", "replace") for row in rows],
-                        pa.string())
+        found = pc.fill_null(rows.flatten(), -1).to_numpy(zero_copy_only=False)
+        pieces = tokens.take(pa.array(np.where((found < 0) | (found >= len(tokens)), len(tokens) - 1, found)))
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(ends, pieces), b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
     return ids.withColumn("text", decode("ids"))
 
