@@ -38,8 +38,8 @@ def parse_invoice_ts(text: Column | str, layout: str | None = None) -> Column:
     """
     if layout is not None:
         # A CSV field is the one place where Spark parses a zone-less time by pattern and gives null for bad text.
-        return F.from_csv(F.trim(_col(text)), F.lit("ts timestamp_ntz"),
-                          {"timestampNTZFormat": layout, "sep": "\u0001"})["ts"]
+        return F.from_csv(F.regexp_replace(_col(text), r"^\s+|\s+$", ""), F.lit("ts timestamp_ntz"),
+                          {"timestampNTZFormat": layout, "sep": "\u0001", "quote": ""})["ts"]
     # No match extracts '', which try_cast turns into null like any bad text.
     return F.regexp_extract(_col(text), TIME_TEXT_PATTERN, 1).try_cast("timestamp_ntz")
 

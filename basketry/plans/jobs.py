@@ -9,8 +9,9 @@ overwritten or deleted.  ``read_table`` returns a table's latest version.
 Command line::
 
     python -m basketry.plans.jobs load      <input folder> <output folder>
+    python -m basketry.plans.jobs load-csv  <CSV file or folder> <output folder> [time layout]
     python -m basketry.plans.jobs quality   <input folder> <output folder>
-    python -m basketry.plans.jobs dashboard <input folder> <output folder> [start end]
+    python -m basketry.plans.jobs dashboard <input folder> <output folder> [start end] [whole-end-day]
     python -m basketry.plans.jobs rfm       <input folder> <output folder>
     python -m basketry.plans.jobs segments  <input folder> <output folder> [k]
 """
@@ -34,7 +35,7 @@ from basketry.operators import segments as S
 from basketry.operators.quality import invoice_line_quality as count_failures
 from basketry.plans import tables as T
 from basketry.session import reliable_checkpoint
-from basketry.sources import read_raw_invoice_lines, type_invoice_lines
+from basketry.sources import read_invoice_csv, read_raw_invoice_lines, type_invoice_lines
 from basketry.streaming.keyed_table import KeyedTable
 
 
@@ -47,15 +48,14 @@ def _run_version() -> int:
     return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
 
 
-def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
-    """Type the raw export and publish it as ``<out>/invoice_lines_typed``.
+def publish_lines(spark: SparkSession, typed: DataFrame, out: str) -> dict[str, int]:
+    """Publish typed lines as ``<out>/invoice_lines_typed``.
 
     The typed table is partitioned by month of the parsed time (null times
     in their own partition), so date-range jobs read only the months they
     need and their bounds reach the scan as pushed filters.  Returns the row
     count and the number of rows whose time could not be parsed.
     """
-    typed = type_invoice_lines(read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines")))
     with_month = typed.withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
     # Range-partition by time rather than hash by month: every task gets a
     # contiguous stretch of time (so it writes into one or two month folders
@@ -71,6 +71,17 @@ def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str,
     return {"rows": int(stats["rows"]), "null_times": int(stats["null_times"])}
 
 
+def load_invoice_lines(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
+    """Type the raw Parquet export and publish it; see :func:`publish_lines`."""
+    raw = read_raw_invoice_lines(spark, T.table_path(folder, "invoice_lines"))
+    return publish_lines(spark, type_invoice_lines(raw), out)
+
+
+def load_invoice_csv(spark: SparkSession, path: str, out: str, time_layout: str | None = None) -> dict[str, int]:
+    """Type a CSV export, whose times follow ``time_layout``, and publish it; see :func:`publish_lines`."""
+    return publish_lines(spark, read_invoice_csv(spark, path, time_layout), out)
+
+
 def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Latest published version of table ``name`` under ``out``."""
     df = KeyedTable(spark, f"{out}/{name}").read()
@@ -195,11 +206,13 @@ def main(argv: list[str]) -> None:
     spark = build_session(app_name=f"basketry-{job}")
     if job == "load":
         print(load_invoice_lines(spark, folder, out))
+    elif job == "load-csv":
+        print(load_invoice_csv(spark, folder, out, *rest[:1]))
     elif job == "quality":
         invoice_line_quality(spark, folder, out).show(truncate=False)
     elif job == "dashboard":
-        start, end = (rest + [None, None])[:2]
-        dashboard(spark, folder, out, start, end).show(truncate=False)
+        start, end = ([day for day in rest if day != "whole-end-day"] + [None, None])[:2]
+        dashboard(spark, folder, out, start, end, "whole-end-day" in rest).show(truncate=False)
     elif job == "rfm":
         rfm_leaderboards(spark, folder, out).show(truncate=False)
     elif job == "segments":

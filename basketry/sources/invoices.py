@@ -89,18 +89,24 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return type_invoice_lines(read_raw_invoice_lines(spark, path))
 
 
-def read_invoice_csv(spark: SparkSession, path: str, time_layout: str | None = None) -> DataFrame:
-    """Typed lines from a headed CSV export.
-
-    Accepts either snake_case headers or the CamelCase ones of the spreadsheet export.
-    Every field is read as text first and cast with ``try_cast``, so a bad
-    number becomes null instead of failing the job.  Customer ids written as
-    ``17850.0`` (a float export) are read through a decimal.  ``time_layout`` states how
-    times are written, such as ``d/M/yyyy H:mm``, if not as ``yyyy-MM-dd HH:mm:ss``.
+def read_invoice_csv(spark: SparkSession, path: str, time_layout: str | None = None,
+                     line_breaks: bool = True) -> DataFrame:
+    """Typed lines from a headed UTF-8 CSV export, a file or a folder of them.
+
+    Columns are found by name, in snake_case or as the spreadsheet export writes them.  A quoted
+    field may hold commas, doubled quotes, backslashes and line breaks, and keeps its outer
+    spaces; empty fields are null.  In files whose lines end in CR LF, so do line breaks inside
+    fields, and there they become LF.  Every field is read as text first and cast with
+    ``try_cast``, so a bad number becomes null instead of failing the job.  Customer ids written
+    as ``17850.0`` (a float export) are read through a decimal.  ``time_layout`` states how
+    times are written, such as ``dd/MM/yyyy HH:mm``, if not as ``yyyy-MM-dd HH:mm:ss``.
+
+    A file with line breaks inside fields can only be read by one task, so a large export should
+    come in many files.  If no field has any, ``line_breaks=False`` lets tasks share a file.
     """
-    text = (spark.read.option("header", True).option("escape", '"')
+    text = (spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
             .option("inferSchema", False).csv(path))
-    renamed = text.select([F.col(f"`{c}`").alias(CSV_HEADERS.get(c, c)) for c in text.columns])
+    renamed = text.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(CSV_HEADERS.get(c, c)) for c in text.columns])
     _require_columns(renamed.columns, path)
     raw = renamed.select(
         "invoice_no", "stock_code", "description",
