@@ -4,7 +4,8 @@ Every job takes the input folder and an output folder and publishes each of
 its tables as a new version of a
 :class:`~basketry.streaming.keyed_table.KeyedTable` under the output folder:
 a reader never sees half of a run, and nothing a previous run wrote is
-overwritten or deleted.  ``read_table`` returns a table's latest version.
+overwritten or deleted.  ``read_table`` returns a table's latest version.  The churn and
+recommendation jobs write plain Parquet, to a new output folder for each run.
 
 Command line::
 
@@ -14,6 +15,8 @@ Command line::
     python -m basketry.plans.jobs dashboard <input folder> <output folder> [start end] [whole-end-day]
     python -m basketry.plans.jobs rfm       <input folder> <output folder>
     python -m basketry.plans.jobs segments  <input folder> <output folder> [k]
+    python -m basketry.plans.jobs churn     <input folder> <output folder>
+    python -m basketry.plans.jobs recommend <input folder> <output folder>
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import churn as CH
 from basketry.operators import customers as C
 from basketry.operators import distributions as D
 from basketry.operators import geography as G
@@ -33,6 +37,7 @@ from basketry.operators import products as P
 from basketry.operators import rfm as R
 from basketry.operators import segments as S
 from basketry.operators.quality import invoice_line_quality as count_failures
+from basketry.operators.recommendations import recommended_products
 from basketry.plans import tables as T
 from basketry.session import reliable_checkpoint
 from basketry.sources import read_invoice_csv, read_raw_invoice_lines, type_invoice_lines
@@ -199,6 +204,48 @@ def customer_segmentation(spark: SparkSession, folder: str, out: str, k: int = 5
                        ["recency", "frequency", "monetary", "cluster", "persona", "action"])
 
 
+def _last_day(lines: DataFrame) -> dt.date:
+    day = L.date_bounds(lines).first()["default_end"]
+    if day is None:
+        raise ValueError("no invoice line has a valid time")
+    return day
+
+
+def churn_risk(spark: SparkSession, folder: str, out: str, horizon: int = CH.HORIZON_DAYS) -> DataFrame:
+    """Publish every customer's chance to stop buying, and how well such scores foretold the last days.
+
+    ``<out>/churn_scores`` has current scores, as of the end of the window.  ``<out>/churn_test``,
+    which is returned, has the scores of ``horizon`` days earlier next to what came true.
+    """
+    lines = T.invoice_lines(spark, folder)
+    end = _last_day(lines)
+    summary = reliable_checkpoint(CH.invoice_summary(L.window_lines(lines)))
+    CH.churn_scores(summary, end + dt.timedelta(1), horizon).write.parquet(f"{out}/churn_scores")
+    cut = end - dt.timedelta(horizon)
+    tested = CH.with_outcome(CH.churn_scores(summary, cut, horizon), summary, cut)
+    tested.select("customer_id", "recency", "frequency", "monetary", "churned", "churn_score").write.parquet(f"{out}/churn_test")
+    return spark.read.parquet(f"{out}/churn_test")
+
+
+def product_recommendations(spark: SparkSession, folder: str, out: str, test_days: int = 90) -> DataFrame:
+    """Publish five products for each customer to buy next, and how such advice fared in the last days.
+
+    ``<out>/recommendations`` is learned from the whole window.  ``<out>/recommendation_test``,
+    which is returned, is learned without the last ``test_days`` and tells what was bought in them.
+    """
+    lines = T.invoice_lines(spark, folder)
+    cut = F.lit(_last_day(lines) - dt.timedelta(test_days)).cast("timestamp_ntz")
+    bought = reliable_checkpoint(
+        L.purchase_lines(L.window_lines(lines)).where("customer_id is not null and description is not null")
+        .groupBy("customer_id", "description").agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")))
+    recommended_products(bought).write.parquet(f"{out}/recommendations")
+    later = bought.where(F.col("last_ts") >= cut).select("customer_id", "description", F.lit(True).alias("bought"))
+    tested = recommended_products(bought.where(F.col("first_ts") < cut)).join(later, ["customer_id", "description"], "left")
+    tested.select("customer_id", "rank", "description", "score", F.col("bought").isNotNull().alias("bought_later")
+                  ).write.parquet(f"{out}/recommendation_test")
+    return spark.read.parquet(f"{out}/recommendation_test")
+
+
 def main(argv: list[str]) -> None:
     from basketry.session import build_session
 
@@ -217,6 +264,10 @@ def main(argv: list[str]) -> None:
         rfm_leaderboards(spark, folder, out).show(truncate=False)
     elif job == "segments":
         print(customer_segmentation(spark, folder, out, int(rest[0]) if rest else 5))
+    elif job == "churn":
+        churn_risk(spark, folder, out).show(truncate=False)
+    elif job == "recommend":
+        product_recommendations(spark, folder, out).show(truncate=False)
     else:
         raise SystemExit(f"unknown job {job!r}")
 

@@ -454,3 +454,17 @@ def customer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     from basketry.streaming.keyed_table import KeyedTable
     table = KeyedTable(spark, f"{out}/segments", ["customer_id"]).read()
     return table.select("customer_id", "recency", "frequency", "monetary", "cluster", "persona", "action")
+
+
+# --- predictions -----------------------------------------------------------
+
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the churn job; return the scores of 90 days before the end next to what came true."""
+    from basketry.plans import jobs
+    return jobs.churn_risk(spark, folder, _job_folder(spark, "churn_risk"))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the recommendation job; return the advice of 90 days before the end and whether it was followed."""
+    from basketry.plans import jobs
+    return jobs.product_recommendations(spark, folder, _job_folder(spark, "product_recommendations"))
