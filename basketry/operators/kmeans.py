@@ -11,12 +11,11 @@ Two ways to start, one way to finish:
 Both then run Lloyd steps until no centre moves.  A step assigns every point
 to its nearest centre (ties to the lower number) inside ``mapInPandas`` with
 NumPy -- the centres travel with the task closure, so nothing is recompiled
-from step to step -- and recomputes the centres with one
-``groupBy(group, cluster)`` after a map-side partial aggregate, so only k
-rows per group and task cross the network.  Points carry a ``group`` id and
+from step to step -- and adds each cluster's points up there, so only k
+rows per group and batch leave the task.  Points carry a ``group`` id and
 every group is a separate fit: a sweep over k = 2..10 (one group per k, all
 sharing one stored copy of the points) or one fit per saved date range all
-advance in the same job per step.  Feature sums are exact decimals, so centres do not depend
+advance in the same job per step.  Feature sums are exact, so centres do not depend
 on partition order and reruns agree bit for bit.  At the end every point is
 nearest to the mean of its own cluster (the convergence law holds exactly),
 and clusters are renumbered by ascending mean monetary, then frequency, then
@@ -25,7 +24,9 @@ recency.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -40,14 +41,14 @@ ORDER_FEATURES = ["monetary", "frequency", "recency"]
 KEEP = ["recency", "frequency", "monetary"]
 
 _EXACT = "decimal(38,10)"
+_PLACES = 10 ** 10
 
 
 @dataclass
 class Clustering:
-    """A fitted partition: labelled points, final centres and inertia."""
+    """A fitted partition: labelled points and inertia."""
 
     labelled: DataFrame
-    centres: list[list[float]]
     inertia: float
     k: int
     steps: int
@@ -94,30 +95,34 @@ def _of_group(group: int) -> Column:
 def _step(points: DataFrame, features: list[str], state: dict[int, list[list[float]]]) -> dict:
     """One assignment + update for every group at once: exact mean per (group, cluster).
 
-    Assignment runs in NumPy inside each task; the update is one
-    ``groupBy(group, cluster)`` with exact decimal sums after a map-side
-    partial aggregate.
+    Tasks assign their points with NumPy and send one row of sums per cluster and batch.
+    Each value is added as a whole number and ten decimal places, so no order of adding
+    changes a mean.
     """
     centres = {g: np.asarray(c, dtype=np.float64) for g, c in state.items()}
+    columns = [f"sum_{i}" for i in range(2 * len(features))]
 
-    def assign(batches):
+    def add(batches):
         for pdf in batches:
-            parts = []
             for part, c in _by_group(pdf, centres):
-                lab, _ = _nearest(part[features].to_numpy(dtype=np.float64), c)
-                out = part[["group", *features]].copy()
-                out["cluster"] = lab
-                parts.append(out)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    schema = _schema(points, ["group", *features]) + ", cluster int"
-    long = points.select("group", *features).mapInPandas(assign, schema)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(f).cast(_EXACT)).alias(f) for f in features]
+                x = part[features].to_numpy(dtype=np.float64)
+                lab, _ = _nearest(x, c)
+                whole = np.floor(x)
+                sums = np.zeros((len(c), len(columns)), np.int64)
+                np.add.at(sums, lab, np.hstack([whole, np.rint((x - whole) * _PLACES)]).astype(np.int64))
+                out = pd.DataFrame(sums, columns=columns)
+                out.insert(0, "group", part["group"].iat[0])
+                out.insert(1, "cluster", np.arange(len(c), dtype=np.int32))
+                out.insert(2, "n", np.bincount(lab, minlength=len(c)))
+                yield out[out["n"] > 0]
+
+    schema = "group long, cluster int, n long, " + ", ".join(f"{c} long" for c in columns)
+    sums = (points.select("group", *features).mapInPandas(add, schema).groupBy("group", "cluster")
+            .agg(F.sum("n").alias("n"), *[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in columns]))
     out: dict[int, dict[int, list[float]]] = {g: {} for g in state}
-    for row in long.groupBy("group", "cluster").agg(*aggs).collect():
-        if row["group"] in out:
-            out[row["group"]][row["cluster"]] = [float(row[f]) / row["n"] for f in features]
+    for row in sums.collect():
+        whole, places = ([int(row[c]) for c in half] for half in (columns[:len(features)], columns[len(features):]))
+        out[row["group"]][row["cluster"]] = [float(Fraction(w * _PLACES + p, row["n"] * _PLACES)) for w, p in zip(whole, places)]
     return out
 
 
@@ -187,6 +192,7 @@ def _reseed(points: DataFrame, features: list[str], group: int, centres: list[li
 
     If every point lies on a centre, there are fewer distinct points than clusters.  Then the
     customers who share a point are split instead: returns who goes to which empty cluster.
+    Its centre moves out of reach, so that it gets nobody else.
     """
     labelled = label_points(points.filter(_of_group(group)), features, {group: centres}, pin=False)
     far = (labelled.filter("d2 > 0").orderBy(F.col("d2").desc(), F.col("customer_id").asc())
@@ -200,7 +206,7 @@ def _reseed(points: DataFrame, features: list[str], group: int, centres: list[li
     spare = (labelled.join(F.broadcast(first), "cluster").filter("customer_id != first")
              .orderBy("customer_id").limit(len(empty)).select("customer_id", "cluster").collect())
     for i, row in zip(empty, spare):
-        fixed[i] = list(centres[row["cluster"]])
+        fixed[i] = [math.inf] * len(features)
     return fixed, {row["customer_id"]: i for i, row in zip(empty, spare)}
 
 
@@ -307,7 +313,7 @@ def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_i
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
-def _finish(labelled: DataFrame, group: int, k: int, centres: list[list[float]], steps: int,
+def _finish(labelled: DataFrame, group: int, k: int, steps: int,
             renumber: bool, keep: list[str]) -> Clustering:
     mine = labelled.filter(F.col("group") == group)
     stats = mine.groupBy("cluster").agg(
@@ -325,7 +331,7 @@ def _finish(labelled: DataFrame, group: int, k: int, centres: list[list[float]],
         pairs += [F.lit(old), F.lit(new)]
     cluster = F.element_at(F.create_map(*pairs), F.col("cluster")).cast("int")
     out = mine.select("customer_id", *keep, cluster.alias("cluster"))
-    return Clustering(out, centres, inertia, k, steps, labelled)
+    return Clustering(out, inertia, k, steps, labelled)
 
 
 def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: int, method: str,
@@ -359,7 +365,7 @@ def fit_groups(pinned: DataFrame, ks: dict[int, int], features: list[str], seed:
         state, used, moved = converge(pinned, features, starts, max_steps=max_iter)
     labelled = label_points(pinned, features, state, moved=moved)
     kept = list(dict.fromkeys(keep or KEEP))
-    return {g: _finish(labelled, g, ks[g], state[g], used, steps is None, kept) for g in ks}
+    return {g: _finish(labelled, g, ks[g], used, steps is None, kept) for g in ks}
 
 
 def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None, seed: int = 123,

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import round_half_even
 from basketry.operators import kmeans as K
 from basketry.operators.rfm import min_max_scale
-from basketry.operators.silhouette import estimated_silhouette, exact_silhouettes
+from basketry.operators.silhouette import estimated_silhouette, estimated_silhouettes, exact_silhouettes
 
 SEGMENT_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "cluster"]
 DEFAULT_KS = range(2, 11)
+#: Cells per cluster against which the choose-k table scores customers.
+SWEEP_CELLS = 400
 
 
 def segment_customers(rfm_rows: DataFrame, k: int = 5, seed: int = 123, method: str = "quantile") -> DataFrame:
@@ -130,15 +132,10 @@ def _silhouette_rows(fits: list[K.Clustering], exact: bool,
     features = features or K.RAW_FEATURES
     combined = _combined_labels(fits, features)
     labels = [f"label_{i}" for i in range(len(fits))]
-    if exact:
-        rows = exact_silhouettes(combined, features, labels).collect()
-        by_part = {r["part"]: r["silhouette"] for r in rows}
-        return [(f.k, float(by_part[i]), False) for i, f in enumerate(fits)]
-    out = []
-    for i, f in enumerate(fits):
-        value = estimated_silhouette(combined, features, labels[i]).collect()[0][0]
-        out.append((f.k, float(value), True))
-    return out
+    found = (exact_silhouettes(combined, features, labels) if exact
+             else estimated_silhouettes(combined, features, labels, SWEEP_CELLS)).collect()
+    by_part = {r["part"]: r["silhouette"] for r in found}
+    return [(f.k, float(by_part[i]), not exact) for i, f in enumerate(fits)]
 
 
 def silhouette_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
@@ -151,9 +148,13 @@ def silhouette_curve(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method
 
 def k_selection_sweep(rfm_rows: DataFrame, ks=DEFAULT_KS, seed: int = 123, method: str = "quantile",
                       features: list[str] | None = None) -> DataFrame:
-    """Inertia and silhouette from the same fit per k; the silhouette is exact."""
+    """Inertia and silhouette from the same fit per k.
+
+    One pass estimates all silhouettes, to within 0.02, in time linear in the customers;
+    :func:`silhouette_curve` has exact ones.
+    """
     fits, _ = _sweep_fits(rfm_rows, ks, seed, method, features)
-    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=True, features=features)}
+    sil = {k: (s, e) for k, s, e in _silhouette_rows(fits, exact=False, features=features)}
     rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
     return rfm_rows.sparkSession.createDataFrame(
         rows, "k int, inertia double, silhouette double, is_estimate boolean")
@@ -168,7 +169,7 @@ def sweep_and_segments(rfm_rows: DataFrame, k: int = 5, ks=DEFAULT_KS, seed: int
     again.  ``k`` outside the sweep is fitted on its own.
     """
     fits, _ = _sweep_fits(rfm_rows, ks, seed, method)
-    sil = {kk: (v, e) for kk, v, e in _silhouette_rows(fits, exact=True)}
+    sil = {kk: (v, e) for kk, v, e in _silhouette_rows(fits, exact=False)}
     rows = [(f.k, f.inertia, sil[f.k][0], sil[f.k][1]) for f in fits]
     sweep = rfm_rows.sparkSession.createDataFrame(
         rows, "k int, inertia double, silhouette double, is_estimate boolean")

@@ -126,7 +126,7 @@ def test_sweep_laws(medium_rfm):
     total = ((x - x.mean(0)) ** 2).sum()
     for r in rows:
         assert 0 <= r.inertia <= total * (1 + 1e-9)
-        assert -1 <= r.silhouette <= 1 and r.is_estimate is False
+        assert -1 <= r.silhouette <= 1 and r.is_estimate is True
 
 
 def test_personas_follow_clusters(spark, medium_rfm, medium_folder):
@@ -167,6 +167,34 @@ def test_customers_on_few_points_still_fill_every_cluster(spark):
     assert sum(row["count"] for row in found) == 12
 
 
+def test_every_cluster_has_customers_however_few_the_points(spark):
+    """All partitions of up to 12 customers over up to four points, drawn at random, as groups of one fit."""
+    rng = np.random.default_rng(7)
+    ks, rows = {}, []
+    for group in range(40):
+        n = int(rng.integers(5, 13))
+        ks[group] = int(rng.integers(2, 6))
+        places = rng.integers(0, 4, (int(rng.integers(1, 5)), 3)) * [5, 1, 10]
+        rows += [(group, i, *map(int, places[rng.integers(len(places))])) for i in range(n)]
+    points = spark.createDataFrame(rows, "g long, customer_id long, recency long, frequency long, monetary long")
+    fits = K.fit_groups(K.pin_points(points, K.RAW_FEATURES, group=F.col("g")), ks, K.RAW_FEATURES)
+    labelled = next(iter(fits.values())).shared.toPandas()
+    for group, k in ks.items():
+        mine = labelled[labelled["group"] == group]
+        assert mine["cluster"].nunique() == k and len(mine) == sum(row[0] == group for row in rows)
+        x, lab = mine[K.RAW_FEATURES].to_numpy(float), mine["cluster"].to_numpy()
+        means = np.array([x[lab == c].mean(0) for c in range(k)])
+        d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+        assert np.all(d[np.arange(len(x)), lab] <= d.min(1) + 1e-9)
+
+
+def test_sweep_estimates_are_close(medium_rfm):
+    exact = {r.k: r.silhouette for r in S.silhouette_curve(medium_rfm).collect()}
+    sweep = {r.k: r.silhouette for r in S.k_selection_sweep(medium_rfm).collect()}
+    assert list(exact) == list(range(2, 11)) and sweep.keys() == exact.keys()
+    assert max(abs(sweep[k] - exact[k]) for k in exact) <= 0.02
+
+
 def test_too_few_steps_are_an_error(spark):
     rows = [(i, 1.0, 1, float(i * i)) for i in range(60)]
     points = spark.createDataFrame(rows, "customer_id long, recency double, frequency long, monetary double")
