@@ -52,7 +52,7 @@ class Clustering:
     inertia: float
     k: int
     steps: int
-    #: All points fitted together, with ``group`` and the unrenumbered ``cluster``.
+    #: The points of all groups fitted together, with ``group``, ``k`` and ``cluster``.
     shared: DataFrame | None = None
 
 
@@ -313,25 +313,28 @@ def mllib_start(points: DataFrame, features: list[str], k: int, seed: int, max_i
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
-def _finish(labelled: DataFrame, group: int, k: int, steps: int,
-            renumber: bool, keep: list[str]) -> Clustering:
-    mine = labelled.filter(F.col("group") == group)
-    stats = mine.groupBy("cluster").agg(
+def _renumbered(labelled: DataFrame, ks: dict[int, int], by_spend: bool) -> tuple[DataFrame, dict[int, float]]:
+    """All groups with final cluster numbers and ``k``, and each group's inertia, from one aggregate.
+
+    ``by_spend`` numbers clusters by ascending mean monetary, frequency and recency.
+    """
+    stats = labelled.groupBy("group", "cluster").agg(
         *[F.sum(F.col(f).cast(_EXACT)).alias(f) for f in ORDER_FEATURES],
         F.sum(F.col("d2").cast("decimal(38,6)")).alias("d2"),
         F.count(F.lit(1)).alias("n")).collect()
-    inertia = float(sum((r["d2"] for r in stats), start=0))
-    if renumber:
-        keyed = sorted(stats, key=lambda r: tuple(float(r[f]) / r["n"] for f in ORDER_FEATURES) + (r["cluster"],))
-        order = [r["cluster"] for r in keyed]
-    else:
-        order = list(range(k))
-    pairs = []
-    for new, old in enumerate(order):
-        pairs += [F.lit(old), F.lit(new)]
-    cluster = F.element_at(F.create_map(*pairs), F.col("cluster")).cast("int")
-    out = mine.select("customer_id", *keep, cluster.alias("cluster"))
-    return Clustering(out, inertia, k, steps, labelled)
+    numbers, inertia = [], dict.fromkeys(ks, 0)
+    for row in stats:
+        inertia[row["group"]] += row["d2"]
+    key = lambda r: (r["group"], *(float(r[f]) / r["n"] for f in ORDER_FEATURES if by_spend), r["cluster"])
+    place = dict.fromkeys(ks, 0)
+    for row in sorted(stats, key=key):
+        group = row["group"]
+        numbers.append((group, row["cluster"], place[group] if by_spend else row["cluster"], ks[group]))
+        place[group] += 1
+    lookup = labelled.sparkSession.createDataFrame(numbers, "group bigint, cluster int, number int, k int")
+    out = (labelled.drop("d2").join(F.broadcast(lookup), ["group", "cluster"])
+           .drop("cluster").withColumnRenamed("number", "cluster"))
+    return out, {group: float(total) for group, total in inertia.items()}
 
 
 def _starts(pinned: DataFrame, features: list[str], ks: dict[int, int], seed: int, method: str,
@@ -364,8 +367,10 @@ def fit_groups(pinned: DataFrame, ks: dict[int, int], features: list[str], seed:
     else:
         state, used, moved = converge(pinned, features, starts, max_steps=max_iter)
     labelled = label_points(pinned, features, state, moved=moved)
+    shared, inertia = _renumbered(labelled, ks, steps is None)
     kept = list(dict.fromkeys(keep or KEEP))
-    return {g: _finish(labelled, g, ks[g], used, steps is None, kept) for g in ks}
+    return {g: Clustering(shared.filter(F.col("group") == g).select("customer_id", *kept, "cluster"), inertia[g], k, used, shared)
+            for g, k in ks.items()}
 
 
 def fit_many(points: DataFrame, ks: list[int], features: list[str] | None = None, seed: int = 123,

@@ -212,12 +212,7 @@ def segments_by_window(rfm_windows: DataFrame, windows: DataFrame, default_k: in
     if not ks:
         return empty
     fits = K.fit_groups(pinned, ks, K.RAW_FEATURES, seed=seed, method=method)
-    out = None
-    for g in sorted(fits):
-        part = fits[g].labelled.select(F.lit(g).cast("bigint").alias("window_id"), "customer_id",
-                                       F.lit(ks[g]).alias("k"), "cluster")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return next(iter(fits.values())).shared.select(F.col("group").alias("window_id"), "customer_id", "k", "cluster")
 
 
 def segment_migration(rfm_windows: DataFrame, windows: DataFrame, k: int = 5, steps: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import kmeans as K
 from basketry.operators import segments as S
-from basketry.operators.rfm import min_max_scale, rfm
+from basketry.operators.rfm import min_max_scale, rfm, rfm_by_window
 from basketry.operators.lines import window_lines
 from basketry.operators.silhouette import estimated_silhouette, exact_silhouettes
 from basketry.plans import tables as T
@@ -200,3 +200,54 @@ def test_too_few_steps_are_an_error(spark):
     points = spark.createDataFrame(rows, "customer_id long, recency double, frequency long, monetary double")
     with pytest.raises(RuntimeError, match="did not converge"):
         K.fit_kmeans(points, 4, max_iter=1)
+
+
+def test_segments_of_saved_windows(spark, small_folder):
+    """Laws of every window's partition, and the same number of jobs for one window as for all."""
+    windows = T.report_windows(spark, small_folder)
+    rfm_rows = rfm_by_window(T.invoice_lines(spark, small_folder), windows)
+    found = S.segments_by_window(rfm_rows, windows)
+    assert found.columns == ["window_id", "customer_id", "k", "cluster"]
+    rows = rfm_rows.join(found, ["window_id", "customer_id"]).toPandas()
+    asked = {r.window_id: r.n_clusters or 5 for r in windows.collect()}
+    sizes = {r.window_id: r["count"] for r in rfm_rows.groupBy("window_id").count().collect()}
+    assert set(rows["window_id"]) == {w for w, n in sizes.items() if n >= asked[w]}
+    for window, mine in rows.groupby("window_id"):
+        assert len(mine) == sizes[window] and set(mine["k"]) == {asked[window]}
+        means = mine.groupby("cluster")[K.RAW_FEATURES].mean()
+        assert list(means.index) == list(range(asked[window])) and means["monetary"].is_monotonic_increasing
+        x = mine[K.RAW_FEATURES].to_numpy(float)
+        d = ((x[:, None, :] - means.to_numpy()[None]) ** 2).sum(-1)
+        assert np.all(d[np.arange(len(x)), mine["cluster"]] <= d.min(1) * (1 + 1e-12) + 1e-9)
+
+
+def test_tables_drawn_from_segments(spark):
+    """Six customers in three clusters, worked out by hand."""
+    rows = [(1, 10, 1, 1.0, 0), (2, 11, 2, 2.5, 0), (3, 5, 4, 50.0, 1), (4, 5, 5, 60.0, 1), (5, 6, 6, 70.05, 1), (6, 0, 99, 999.0, 2)]
+    segments = spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary double, cluster int")
+    summary = S.segment_summary(segments)
+    # Means 1.75 and 60.01666...; halves round to the even digit.
+    assert [tuple(r) for r in summary.collect()] == [(0, 10.5, 1.5, 1.8), (1, 5.3, 5.0, 60.0), (2, 0.0, 99.0, 999.0)]
+    assert sorted(tuple(r) for r in S.segment_metrics_long(summary).collect())[:3] == [
+        (0, "Frequency", 1.5), (0, "Monetary", 1.8), (0, "Recency", 10.5)]
+    profile = {r.cluster: r.monetary for r in S.scaled_segment_profile(segments).collect()}
+    assert profile == {0: 1.75, 1: pytest.approx(180.05 / 3), 2: 999.0}
+    personas = spark.createDataFrame([(i, f"persona {i}", f"action {i}") for i in range(3)], "cluster_rank int, persona string, action string")
+    report = [tuple(r) for r in S.segment_persona_report(segments, personas).collect()]
+    assert [r[:3] for r in report] == [(0, 2, 33.33), (1, 3, 50.0), (2, 1, 16.67)]
+    assert [r[6:] for r in report] == [(f"persona {i}", f"action {i}") for i in range(3)]
+    # Personas belong to five clusters; three asked for have none.
+    assert {r.persona for r in S.segment_persona_report(segments, personas, k=3).collect()} == {None}
+
+
+def test_scaled_segments_and_elbow(medium_rfm):
+    scaled = min_max_scale(S.segment_customers_scaled(medium_rfm)).toPandas()
+    x, lab = scaled[K.SCALED_FEATURES].to_numpy(float), scaled["cluster"].to_numpy()
+    means = np.array([x[lab == c].mean(0) for c in range(5)])
+    d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+    assert np.all(d[np.arange(len(x)), lab] <= d.min(1) * (1 + 1e-9) + 1e-9)
+    assert scaled.groupby("cluster")["monetary"].mean().is_monotonic_increasing
+    points = medium_rfm.select(K.RAW_FEATURES).toPandas().to_numpy(float)
+    total = ((points - points.mean(0)) ** 2).sum()
+    found = {r.k: r.inertia for r in S.elbow_curve(medium_rfm).collect()}
+    assert list(found) == list(range(2, 11)) and all(0 <= inertia <= total for inertia in found.values())
