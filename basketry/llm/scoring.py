@@ -4,29 +4,31 @@ A target model is counted on texts labelled good, a background model on all text
 Both are bigram models over one vocabulary with the same smoothing, so the difference
 of their losses per token says how much a text resembles the target.
 
-Words and pairs are known by 63 bits of a hash.  Documents are counted in chunks, and each
-chunk is told the corpus counts of what it holds.  So no step needs the whole table of
-counts, and even the most frequent word is one entry per chunk.
+Words and pairs are known by a hash.  Documents are counted in chunks, and each chunk is told
+the corpus counts of what it holds.  So no step needs the whole table of counts, and even the
+most frequent word is one entry per chunk.  Texts are compressed and move once, to their chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from basketry.llm.quality import good_ids
-from basketry.llm.storage import stored
+from basketry.llm.storage import filed
 
 #: Text of the documents that are counted and scored together.
 CHUNK_BYTES = 16 << 20
 #: Counts are summed in ranges of hashes: at least so many, and one for so many bytes of text.
 LEAST_RANGES, RANGE_BYTES = 1024, 32 << 20
+#: Bytes that tell the words and pairs of one range apart.
+KEY_BYTES = 5
 #: Share of each word model that is spread evenly over the vocabulary.
 UNSEEN = 0.1
 #: Weight, in counts, of the word model within the pair model.
@@ -46,79 +48,87 @@ def hashes_of(text: bytes | None) -> np.ndarray:
     return np.concatenate([words, words[:-1] * _PAIR + words[1:] | _ONE]) if len(words) > 1 else words[:0]
 
 
-def losses(text: bytes | None, known: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_words: int,
+def losses(own: tuple[np.ndarray, np.ndarray], counts: np.ndarray, totals: np.ndarray, n_words: int,
            is_target: bool) -> tuple[int, float, float]:
     """Tokens of a text and their mean loss in nats under the target and the background model.
 
-    ``counts`` has a row for good and one for all texts, and a column per hash in ``known``, which
-    is sorted and ends with one that no text has.  ``totals`` are the tokens of both, ``n_words``
-    the size of the vocabulary.  The text's own counts are taken out of the models first, as if
-    it had not been seen.
+    ``own`` has the place of each of the text's :func:`hashes_of` among the columns of
+    ``counts``, and how often the text holds it.  ``counts`` has a row for good and one for all
+    texts.  ``totals`` are the tokens of both, ``n_words`` the size of the vocabulary.  The
+    text's own counts are taken out of the models first, as if it had not been seen.
     """
-    held, place, own = np.unique(hashes_of(text), return_inverse=True, return_counts=True)
+    place, times = own
     n = len(place) // 2
     if not n:
         return 0, 0.0, 0.0
-    at = np.searchsorted(known, held)
     found = []
     for model, counted in ((0, is_target), (1, True)):
-        left = np.where(known[at] == held, counts[model, at] - own * counted, 0).astype(float)[place]
+        # What stands nowhere else in the corpus may have no count at all.
+        left = np.maximum(counts[model, place] - times * counted, 0).astype(float)
         before, word, pair = left[:n], left[1:n + 1], left[n + 1:]
         single = (1 - UNSEEN) * word / max(1.0, totals[model] - n * counted) + UNSEEN / n_words
         found.append(float(-np.log((pair + BACKOFF * single) / (before + BACKOFF)).mean()))
     return n, found[0], found[1]
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _keys(hashes: np.ndarray, range_bits: int) -> np.ndarray:
+    """The range of each hash, and below it the bits that are kept; the last still tells pairs from words."""
+    kept = np.uint64(64 - range_bits - 8 * KEY_BYTES + 1)
+    return hashes >> kept << _ONE | hashes & _ONE
 
 
-def _corpus_counts(marked: DataFrame, ranges: int) -> DataFrame:
-    """For each chunk and range of hashes: corpus counts of what the chunk holds, and the range's totals.
+@F.arrow_udf(BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
+    small = zstandard.ZstdCompressor(level=3)
+    return pa.array([small.compress(text.as_py() or b"") for text in texts], pa.binary())
 
-    What stands only once in the corpus is left out.
-    """
-    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
 
-    def packed(chunk: int, found: tuple[list, list]) -> pa.RecordBatch:
-        hashes = np.concatenate([np.empty(0, np.uint64), *found[0], *found[1]])
-        held, place, every = np.unique(hashes, return_inverse=True, return_counts=True)
-        good = np.bincount(place[sum(map(len, found[0])):], minlength=len(held))
+def _chunk(rows: pa.Table) -> tuple[pa.Table, list[bool], list[np.ndarray]]:
+    """Documents of a chunk, whether each is labelled good, and the hashes of its words and pairs."""
+    marks = pc.is_null(rows["packed"])
+    docs = rows.filter(pc.invert(marks))
+    good = pc.is_in(docs["id"], value_set=rows["id"].filter(marks).combine_chunks())
+    unpack = zstandard.ZstdDecompressor().decompress
+    return docs, good.to_pylist(), [hashes_of(unpack(text.as_py())) for text in docs["packed"]]
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _corpus_counts(filed_docs: DataFrame, range_bits: int) -> DataFrame:
+    """For each chunk and range of hashes: corpus counts of what the chunk holds, in ascending order, and the range's totals."""
+    ranges = 1 << range_bits
+    edges = np.arange(1, ranges, dtype=np.uint64) << np.uint64(8 * KEY_BYTES)
+
+    def count(rows: pa.Table) -> pa.Table:
+        _, good, hashes = _chunk(rows)
+        keys = _keys(np.concatenate([np.empty(0, np.uint64), *hashes]), range_bits)
+        held, place, every = np.unique(keys, return_inverse=True, return_counts=True)
+        of_good = np.bincount(place[np.repeat(np.array(good, bool), list(map(len, hashes)))], minlength=len(held))
         cuts = [0, *np.searchsorted(held, edges).tolist(), len(held)]
-        columns = held, good.astype(np.uint32), every.astype(np.uint32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(range(ranges), pa.int64()), pa.array([chunk] * ranges, pa.int64()),
-             *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in columns)],
-            ["range", "chunk", "hashes", "good", "every"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, found = None, ([], [])
-        for batch in batches:
-            for chunk, is_good, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if chunk != at:
-                    if at is not None:
-                        yield packed(at, found)
-                    at, found = chunk, ([], [])
-                found[is_good].append(hashes_of(text.as_py()))
-        if at is not None:
-            yield packed(at, found)
+        short = np.ascontiguousarray(held.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+        columns = short, of_good.astype("<u4"), every.astype("<u4")
+        return pa.table([pa.array(range(ranges), pa.int64()), pa.array([rows["chunk"][0].as_py()] * ranges, pa.int64()),
+                         *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in columns)],
+                        ["range", "chunk", "keys", "good", "every"])
 
     def add(rows: pa.Table) -> pa.Table:
-        held, place = np.unique(_joined(rows["hashes"], np.uint64), return_inverse=True)
-        good, every = (np.bincount(place, _joined(rows[name], np.uint32), len(held)).astype(np.int64)
-                       for name in ("good", "every"))
+        short = _joined(rows["keys"], np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(short), 8), np.uint8)
+        keys[:, :KEY_BYTES] = short
+        held, place = np.unique(keys.view("<u8")[:, 0], return_inverse=True)
+        good, every = (np.bincount(place, _joined(rows[name], "<u4"), len(held)).astype("<i8") for name in ("good", "every"))
         pairs = held & _ONE == 1
-        sizes = [len(x) // 8 for x in rows["hashes"].to_pylist()]
-        asked = [mine[every[mine] > 1] for mine in np.split(place, np.cumsum(sizes)[:-1])]
+        ends = np.cumsum([len(x) // KEY_BYTES for x in rows["keys"].to_pylist()])[:-1]
         totals = good[pairs].sum(), every[pairs].sum(), len(held) - pairs.sum()
         return pa.table([rows["range"], rows["chunk"],
-                         *(pa.array([x[mine].tobytes() for mine in asked], pa.binary()) for x in (held, good, every)),
-                         *(pa.array([int(x)] * len(asked), pa.int64()) for x in totals)],
-                        ["range", "chunk", "hashes", "good", "every", "n_good", "n_every", "n_words"])
+                         *(pa.array([x.tobytes() for x in np.split(counts[place], ends)], pa.binary()) for counts in (good, every)),
+                         *(pa.array([int(x)] * len(rows), pa.int64()) for x in totals)],
+                        ["range", "chunk", "good", "every", "n_good", "n_every", "n_words"])
 
-    return (marked.select("chunk", "good", "text")
-            .mapInArrow(count, "range long, chunk long, hashes binary, good binary, every binary")
-            .groupBy("range").applyInArrow(add, "range long, chunk long, hashes binary, good binary, every binary, "
+    return (filed_docs.groupBy("chunk").applyInArrow(count, "range long, chunk long, keys binary, good binary, every binary")
+            .groupBy("range").applyInArrow(add, "range long, chunk long, good binary, every binary, "
                                                 "n_good long, n_every long, n_words long"))
 
 
@@ -129,42 +139,45 @@ def cross_entropy_scores(docs: DataFrame, labels: DataFrame, id_column: str = "d
     ``labels`` has ``id_column`` and ``quality``, 1 for good; contradictory labels count as bad.
     Every document labelled good is counted in the target model.
 
-    Returns ``doc``, a struct of all columns of a row of ``docs`` (so no name can clash);
-    ``n_tokens``; ``target_loss`` and ``background_loss`` per token; and ``score``, their
-    difference: the lower, the more like the texts labelled good.  Null, empty and blank
-    texts have no tokens and score 0.  Without good labels every score leans on an empty
-    target model and is 0.  An empty table gives an empty result.
+    Returns ``doc``, a struct of the columns of ``docs`` but the text; ``n_tokens``;
+    ``target_loss`` and ``background_loss`` per token; and ``score``, their difference: the
+    lower, the more like the texts labelled good.  Null, empty and blank texts have no tokens
+    and score 0.  Without good labels every score leans on an empty target model and is 0.  An
+    empty table gives an empty result.  Of the words and pairs in the corpus, about one in
+    100,000 is taken for another, whatever its size.  Rows that share an id are scored by one task.
     """
-    size, n = docs.agg(F.sum(F.octet_length(text_column)), F.count(F.lit(1))).first()
-    rows = CHUNK_BYTES * n // (size or 1) + 1
-    # Stored, so that both passes see the same chunks: rows that follow each other in a partition.
-    marked = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(id_column).alias("id")).join(
-        good_ids(labels, id_column), F.col("id") == F.col("labelled"), "left").select(
-        "doc", F.col("labelled").isNotNull().alias("good"),
-        F.expr(f"monotonically_increasing_id() div {rows}").alias("chunk")), "marked-documents")
-    counts = _corpus_counts(marked.withColumn("text", F.col("doc")[text_column].cast("binary")),
-                            max(LEAST_RANGES, (size or 0) // RANGE_BYTES))
-    text_at = [c.lower() for c in docs.columns].index(text_column.lower())
-
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        # A chunk that two tasks counted has two answers of each range.
-        ranges = np.unique(answers["range"].to_numpy(), return_index=True)[1]
-        n_good, n_every, n_words = (int(answers[name].to_numpy()[ranges].sum()) for name in ("n_good", "n_every", "n_words"))
-        known, first = np.unique(_joined(answers["hashes"], np.uint64), return_index=True)
-        held = np.zeros((2, len(known) + 1), np.int64)
-        held[:, :-1] = [_joined(answers[name], np.int64)[first] for name in ("good", "every")]
-        known = np.append(known, np.uint64(0xFFFFFFFFFFFFFFFF))
-        texts = pc.struct_field(chunk["doc"], [text_at]).cast(pa.binary())
-        found = [losses(text.as_py(), known, held, (n_good, n_every), n_words, is_good)
-                 for text, is_good in zip(texts, chunk["good"].to_pylist())]
-        n, target, background = (np.array(x) for x in zip(*found))
-        return pa.table([chunk["doc"], pa.array(n, pa.int64()), pa.array(target, pa.float64()),
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    n_chunks = size // CHUNK_BYTES + 1
+    range_bits = (max(LEAST_RANGES, size // RANGE_BYTES) - 1).bit_length()
+    others = [docs[c] for c in docs.columns if c.lower() != text_column.lower()]
+    texts = docs.select(F.struct(*others).alias("doc"), docs[id_column].alias("id"),
+                        _compressed(docs[text_column].cast("binary")).alias("packed"))
+    # Good labels travel as rows without a text, to the chunk that has the document.
+    marks = good_ids(labels, id_column).where("labelled is not null").select(
+        F.lit(None).cast(texts.schema["doc"].dataType).alias("doc"), F.col("labelled").alias("id"), F.lit(None).cast("binary").alias("packed"))
+    # Documents without an id have no label; their texts deal them out.
+    chunk = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("packed")).otherwise(F.xxhash64("id")), F.lit(n_chunks))
+    in_chunks = filed(texts.unionByName(marks).withColumn("chunk", chunk), "chunk", size, "scored_texts")
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        docs_, good, hashes = _chunk(rows)
+        answers = answers.sort_by("range")
+        n_good, n_every, n_words = (int(answers[name].to_numpy().sum()) for name in ("n_good", "n_every", "n_words"))
+        _, place, _ = np.unique(_keys(np.concatenate([np.empty(0, np.uint64), *hashes]), range_bits), return_inverse=True, return_counts=True)
+        counts = np.array([_joined(answers[name], "<i8") for name in ("good", "every")])
+        found, at = [], 0
+        for mine, is_good in zip(hashes, good):
+            own, back, times = np.unique(place[at:at + len(mine)], return_inverse=True, return_counts=True)
+            found.append(losses((own[back], times[back]), counts, (n_good, n_every), n_words, is_good))
+            at += len(mine)
+        n, target, background = (np.array([x[i] for x in found]) for i in range(3))
+        return pa.table([docs_["doc"], pa.array(n, pa.int64()), pa.array(target, pa.float64()),
                          pa.array(background, pa.float64()), pa.array((target - background) * (n_good > 0), pa.float64())],
                         ["doc", "n_tokens", "target_loss", "background_loss", "score"])
 
-    schema = marked.select("doc", *(F.lit(0).cast(kind).alias(name) for name, kind in (
+    schema = texts.select("doc", *(F.lit(0).cast(kind).alias(name) for name, kind in (
         ("n_tokens", "long"), ("target_loss", "double"), ("background_loss", "double"), ("score", "double")))).schema
-    return marked.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, schema)
+    return in_chunks.groupBy("chunk").cogroup(_corpus_counts(in_chunks, range_bits).groupBy("chunk")).applyInArrow(score, schema)
 
 
 def scoring_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
