@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -146,18 +147,21 @@ def encoded(docs: DataFrame, tokenizer_file: str, text_column: str = "text") ->
     """
     vocabulary = _read(tokenizer_file)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, sizes, parts = fragment_encoder(vocabulary), [0], []
-        for at in range(0, len(texts), 500):
-            ids = encoder.encode([text or b"" for text in texts.slice(at, 500).to_pylist()])
-            sizes += [len(x) // 4 for x in ids]
-            parts.append(b"".join(ids))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
-                                        pa.Array.from_buffers(pa.int32(), sum(sizes), [None, pa.py_buffer(b"".join(parts))]))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = fragment_encoder(vocabulary)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                found = encoder.encode([text or b"" for text in part.column(1).to_pylist()])
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc", "ids"])
+        encoder.forget()
 
     others = [docs[c] for c in docs.columns if c.lower() != text_column.lower()]
-    return docs.select(F.struct(*others).alias("doc"), encode(docs[text_column].cast("binary")).alias("ids"))
+    rows = docs.select(F.struct(*others).alias("doc"), docs[text_column].cast("binary").alias("text"))
+    # Not a function of a column: Spark would call it again wherever the ids are used.
+    return rows.mapInArrow(encode, rows.select("doc", F.lit(None).cast("array<int>").alias("ids")).schema)
 
 
 def decoded(ids: DataFrame, tokenizer_file: str) -> DataFrame:
