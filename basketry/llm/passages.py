@@ -1,8 +1,8 @@
 """Cut passages that stand more than once in a corpus, wherever they do.
 
-Every string of ``length`` bytes has one anchor: of the 32-byte strings inside it, the
-leftmost with the smallest hash.  Equal strings have equal anchors, so only stretches
-around an anchor that occurs again need comparing.  Those with one anchor meet in one
+Every string of ``length`` bytes has two anchors: of the 32-byte strings inside it, the
+leftmost with the smallest hash, in two orders.  Equal strings have equal anchors, so only
+stretches around a pair of anchors that occurs again need comparing.  Those with one pair meet in one
 task, where a Burrows-Wheeler transform of the stretches finds what they share.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bwt import repeated_starts
 from basketry.llm.contamination import merged
-from basketry.llm.storage import new_folder
+from basketry.llm.storage import new_folder, stored
 
 ANCHOR_BYTES = 32
 #: Bytes of stretches that are searched together, beyond which the next anchor starts a new search.
@@ -29,8 +29,23 @@ SEARCH_BYTES = 1 << 20
 BUCKET_BYTES = 16 << 20
 
 
+def _smallest(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest value of each ``window`` in a row, with its place; a tie goes to the left."""
+    least, place, run = values, np.arange(len(values), dtype=np.int32), 1
+    while run < window:
+        by = min(run, window - run)
+        right = least[by:] < least[:-by]
+        least, place = np.where(right, least[by:], least[:-by]), np.where(right, place[by:], place[:-by])
+        run += by
+    return least, place
+
+
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a text's anchors, and the first and last start of the strings that have each."""
+    """Hashes of a text's pairs of anchors, and the first and last start of the strings that have each.
+
+    The second anchor is the smallest by another order.  A short string that many texts share
+    so does not bring all that stands around it together.
+    """
     window = length - ANCHOR_BYTES + 1
     if len(text) < length:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -41,15 +56,10 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     found ^= found >> np.uint64(31)
     found *= np.uint64(0xBF58476D1CE4E5B9)
     found ^= found >> np.uint64(29)
-    # The smallest of ever longer runs of hashes, with its place; a tie goes to the left.
-    least, place, run = found, np.arange(len(found)), 1
-    while run < window:
-        by = min(run, window - run)
-        right = least[by:] < least[:-by]
-        least, place = np.where(right, least[by:], least[:-by]), np.where(right, place[by:], place[:-by])
-        run += by
-    first = np.flatnonzero(np.concatenate([[True], np.diff(place) != 0]))
-    return least[first], first, np.append(first[1:], len(place)) - 1
+    one, at = _smallest(found, window)
+    other, beside = _smallest(found * np.uint64(0x94D049BB133111EB), window)
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(beside) != 0)]))
+    return one[first] * np.uint64(0x9E3779B97F4A7C15) + other[first], first, np.append(first[1:], len(at)) - 1
 
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
@@ -94,7 +104,8 @@ def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                     pa.array(keys, pa.binary()), pa.array(np.concatenate(hashes)), pa.array(np.concatenate(counts))],
                     ["key", "anchor", "n"])
 
-    rows = texts.select("key", "packed", "copies").mapInArrow(find, "key binary, anchor long, n long")
+    # Stored, as it is read twice.
+    rows = stored(texts.select("key", "packed", "copies").mapInArrow(find, "key binary, anchor long, n long"), "anchors")
     again = rows.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     return rows.join(again, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
 

@@ -66,8 +66,21 @@ def test_interval_search_finds_every_repeated_string(parts, length):
     assert repeated_starts(symbols, length).tolist() == wanted
 
 
+def test_a_frequent_short_string_links_nothing_but_longer_passages(spark):
+    """A line of 40 bytes, made up for the test, in texts that differ around it; few share more."""
+    rng, line = np.random.default_rng(13), "all rights are reserved by their owners."
+    words = lambda n: " ".join(rng.choice(WORDS, n))
+    shared = words(50)
+    texts = [f"{words(60)} {line} {shared if i % 20 == 0 else words(50)} {line} {words(9)}" for i in range(200)]
+    check_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_repeated_passages_against_all_windows(docs):
-    raw = [(text or "").encode() for text in TEXTS]
+    check_passages(docs, TEXTS)
+
+
+def check_passages(docs, texts):
+    raw = [(text or "").encode() for text in texts]
     seen = Counter(text[i:i + 200] for text in raw for i in range(len(text) - 199))
     found = {row.doc_id: row for row in passages.passage_report(docs).collect()}
     for doc_id, text in enumerate(raw):
