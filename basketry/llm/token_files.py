@@ -33,7 +33,8 @@ from basketry.llm.storage import new_folder
 MAGIC = b"PACKIDS1"
 HEADER = struct.Struct("<8s4I3Q")
 BLOCK_IDS = 8192
-SEGMENT_IDS = 1_000_000
+#: Small enough that a segment is an ordinary object to the JVM, which keeps room for every large one.
+SEGMENT_IDS = 200_000
 END_MARK = b"\n"
 
 
