@@ -24,7 +24,7 @@ from basketry.llm.quality import good_ids
 from basketry.llm.storage import filed
 
 #: Text of the documents that are counted and scored together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Counts are summed in ranges of hashes: at least so many, and one for so many bytes of text.
 LEAST_RANGES, RANGE_BYTES = 1024, 32 << 20
 #: Bytes that tell the words and pairs of one range apart.
@@ -85,6 +85,7 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 def _chunk(rows: pa.Table) -> tuple[pa.Table, list[bool], list[np.ndarray]]:
     """Documents of a chunk, whether each is labelled good, and the hashes of its words and pairs."""
+    pa.system_memory_pool().release_unused()  # what the chunk before took
     marks = pc.is_null(rows["packed"])
     docs = rows.filter(pc.invert(marks))
     good = pc.is_in(docs["id"], value_set=rows["id"].filter(marks).combine_chunks())
