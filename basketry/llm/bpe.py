@@ -109,7 +109,8 @@ class FragmentEncoder(dict):
     def forget(self) -> None:
         """Free the memory of a worker that may go on to other work."""
         self.clear()
-        pa.system_memory_pool().release_unused()  # back to the system, not only to Python
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()  # back to the system, not only to Python
 
     def _fragments(self, text: bytes) -> bytes:
         found, start = [], 0

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.storage import stored
@@ -52,6 +53,11 @@ def source_targets(sizes: list[int], weights: Sequence[float], share: float, max
     return target.tolist()
 
 
+def _per_source(spark: SparkSession, columns: dict[str, list], schema: str) -> DataFrame:
+    """A row per source; unlike rows given as Python lists, an Arrow table needs no Python workers."""
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def _rate(tilt: F.Column, relative_size: F.Column, max_copies: float) -> F.Column:
     odds = F.exp(F.least(tilt * relative_size, F.lit(500.0)))
     return max_copies * odds / (odds + (max_copies - 1))
@@ -71,7 +77,8 @@ def solve_tilts(cells: DataFrame, targets: dict[int, float], mean_size: float, m
     rate = _rate(F.col("tilt"), x, max_copies)
     open_sources = set(targets)
     while open_sources:
-        now = spark.createDataFrame([(k, tilts[k]) for k in sorted(open_sources)], "source_no int, tilt double")
+        now = _per_source(spark, {"source_no": sorted(open_sources), "tilt": [tilts[k] for k in sorted(open_sources)]},
+                          "source_no int, tilt double")
         sums = cells.join(F.broadcast(now), "source_no").groupBy("source_no").agg(
             F.sum(F.col("n") * F.col("size") * rate),
             F.sum(F.col("n") * F.col("size") * x * rate * (1 - rate / max_copies))).collect()
@@ -101,12 +108,11 @@ def whole_copies(sizes: pd.DataFrame, max_copies: int) -> pd.DataFrame:
     due = taken = 0.0
     base, extra = [], []
     for size, n, rate in zip(sizes["size"].tolist(), sizes["all"].tolist(), sizes["rate"].tolist()):
-        least = min(int(rate), max_copies - 1)
         due += size * n * rate
-        more = min(n, max(0, round((due - taken) / size) - n * least))
-        taken += size * (n * least + more)
-        base.append(least)
-        extra.append(more)
+        copies = min(n * max_copies, max(0, round((due - taken) / size)))
+        taken += size * copies
+        base.append(copies // n)
+        extra.append(copies % n)
     return sizes[["source_no", "size", "all"]].assign(base=base, extra=extra)
 
 
@@ -134,8 +140,9 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
     sources.sort(key=lambda row: (row[0] is None, (row[0] or "").encode()))
     sizes, n_rows = [row[1] for row in sources], sum(row[2] for row in sources)
     goals = source_targets(sizes, weights, share, max_copies)
-    numbered = spark.createDataFrame([(k, row[0], sizes[k], goals[k]) for k, row in enumerate(sources)],
-                                     "source_no int, source string, source_size long, target double")
+    numbered = _per_source(spark, {"source_no": list(range(len(goals))), "source": [row[0] for row in sources],
+                                   "source_size": sizes, "target": goals},
+                           "source_no int, source string, source_size long, target double")
     slices = n_rows // GROUP_ROWS + 16
 
     def placed(frame: DataFrame) -> DataFrame:
@@ -148,7 +155,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
     mean_size = max(1.0, sum(sizes) / max(1, n_rows))
     partial = {k: goal for k, goal in enumerate(goals) if 0 < goal < max_copies * sizes[k] * (1 - 1e-12)}
     tilts = solve_tilts(cells.groupBy("source_no", "size").agg(F.sum("n").alias("n")), partial, mean_size, max_copies)
-    tilted = spark.createDataFrame([(k, tilts.get(k)) for k in range(len(goals))], "source_no int, tilt double")
+    tilted = _per_source(spark, {"source_no": list(range(len(goals))), "tilt": [tilts.get(k) for k in range(len(goals))]},
+                         "source_no int, tilt double")
     rate = F.coalesce(_rate(F.col("tilt"), F.col("size") / F.lit(mean_size), max_copies), F.lit(float(max_copies)))
     by_size = cells.groupBy("source_no", "size").agg(F.sum("n").alias("all")).join(F.broadcast(tilted), "source_no")
     extra = by_size.withColumn("rate", rate).groupBy("source_no").applyInPandas(

@@ -222,8 +222,10 @@ def token_digests(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> Data
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the
     document's ids: what a training job compares to know that its files are whole.
+    ``folder`` is where the files are.
     """
     folder = new_folder(docs.sparkSession, "token-files")
     write_token_files(docs, folder, tokenizer_file, end_id)
     return (read_token_files(docs.sparkSession, folder)
-            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"),
+                    F.lit(folder).alias("folder")))

@@ -31,12 +31,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Documents without an id belong to no group that could name them, and stay; repeated
-    rows of a kept id stay too.
+    Rows are told apart by id and text, so repeated or missing ids lose no text.  Rows
+    equal in both stay or go together.
     """
-    copies = simhash_groups(docs.where("doc_id is not null"), shingle_words=3, max_bits=2).where(
-        "doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text"))
+    copies = simhash_groups(docs.select(key.alias("key"), "text"), shingle_words=3, max_bits=2, id_column="key").where(
+        "key != component_id").select("key").distinct()
+    return docs.join(copies, key == copies["key"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -127,6 +128,17 @@ def test_mixture_meets_its_targets(spark):
     assert (abs(by["taken"] - by["target"]) < 40).all()
 
 
+def test_small_sources_meet_their_targets_too():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        sizes = np.unique(draw.integers(50, 1000, 10))
+        group = pd.DataFrame({"source_no": 0, "size": sizes, "all": 1, "rate": draw.uniform(0.3, 1.7)})
+        found = mixing.whole_copies(group, 2)
+        copies = found["base"] * found["all"] + found["extra"]
+        assert copies.between(0, 2).all() and (found["extra"] < found["all"]).all()
+        assert abs((copies * found["size"]).sum() - (group["size"] * group["rate"]).sum()) <= sizes[:2].sum() / 2
+
+
 def test_targets_reshare_what_full_sources_leave():
     assert mixing.source_targets([100, 100, 1000], [3, 1, 2], 1.5, 2) == pytest.approx([200, 200, 1400])
     assert mixing.source_targets([], [3, 1, 2], 1.5, 2) == []
