@@ -24,8 +24,10 @@ from basketry.llm.storage import stored
 FIT_ROWS = 10_000
 #: Vectors that a bucket holds on average, and that one side of a comparison holds on average at most.
 BUCKET_ROWS, TILE_ROWS = 4000, 2000
-#: Share of pairs exactly at the threshold that the tables find if their bits are independent.
+#: Share of pairs exactly at the threshold that the tables must find on the sample.
 RECALL = 0.98
+#: Tables at most; where they do not reach the recall, keys get shorter until they do.
+MOST_TABLES = 256
 
 
 def learn_rotation(vectors: np.ndarray, bits: int, seed: int, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +42,15 @@ def learn_rotation(vectors: np.ndarray, bits: int, seed: int, steps: int = 30) -
     return mean, axes @ turned
 
 
+def neighbours_at(sample: np.ndarray, cosine: float, seed: int = 0) -> np.ndarray:
+    """For each unit vector one neighbour at exactly ``cosine`` in a random direction, and one towards another vector."""
+    random = np.random.default_rng(seed)
+    away = np.stack([random.normal(size=sample.shape), np.roll(sample, 1, 0) + 1e-6 * random.normal(size=sample.shape)])
+    away -= (away * sample).sum(2, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=2, keepdims=True), 1e-300)
+    return cosine * sample + math.sqrt(1 - cosine ** 2) * away
+
+
 @dataclass
 class HashTables:
     """Rotations, and the bits (rotation, first, end) by which each table files a vector."""
@@ -49,14 +60,29 @@ class HashTables:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_vectors: int, threshold: float) -> HashTables:
-        """Longer keys for more vectors, and as many tables as ``RECALL`` then takes."""
+        """Longer keys for more vectors, and tables until ``RECALL`` of the sample meets neighbours at the threshold.
+
+        Centring widens the angles of vectors that share a direction, so the recall is
+        measured on the codes, once for each kind of neighbour.
+        """
         dimensions = sample.shape[1]
-        key = min(dimensions, 24, max(1, round(math.log2(max(2, n_vectors / BUCKET_ROWS)))))
-        agree = (1 - math.acos(threshold) / math.pi) ** key
-        n_tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
-        each = dimensions // key
-        rotations = [learn_rotation(sample, dimensions, seed) for seed in range(-(-n_tables // each))]
-        return cls(rotations, [(t // each, t % each * key, (t % each + 1) * key) for t in range(n_tables)])
+        longest = min(dimensions, 24, max(1, round(math.log2(max(2, n_vectors / BUCKET_ROWS)))))
+        neighbours = neighbours_at(sample, threshold)
+        rotations, agree = [], []
+        for key in range(longest, 0, -1):
+            each = dimensions // key
+            missed, tables = np.ones((len(neighbours), len(sample)), bool), []
+            while missed.mean(1).max() > 1 - RECALL and len(tables) < MOST_TABLES:
+                turn, first = len(tables) // each, len(tables) % each * key
+                if turn == len(rotations):
+                    mean, axes = learn_rotation(sample, dimensions, turn)
+                    rotations.append((mean, axes))
+                    agree.append(((neighbours - mean) @ axes >= 0) == ((sample - mean) @ axes >= 0))
+                missed &= ~agree[turn][:, :, first:first + key].all(2)
+                tables.append((turn, first, first + key))
+            if missed.mean(1).max() <= 1 - RECALL:
+                break
+        return cls(rotations[:tables[-1][0] + 1], tables)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket number in each table."""
