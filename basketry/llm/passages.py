@@ -29,15 +29,18 @@ SEARCH_BYTES = 1 << 20
 BUCKET_BYTES = 16 << 20
 
 
-def _smallest(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest value of each ``window`` in a row, with its place; a tie goes to the left."""
-    least, place, run = values, np.arange(len(values), dtype=np.int32), 1
+def _smallest(values: np.ndarray, window: int) -> np.ndarray:
+    """For each ``window`` in a row, the upper half of the smallest value, and in the lower half its place.
+
+    Values with equal upper halves count as a tie, which goes to the left.
+    """
+    least = values & np.uint64(0xFFFFFFFF00000000) | np.arange(len(values), dtype=np.uint64)
+    run = 1
     while run < window:
         by = min(run, window - run)
-        right = least[by:] < least[:-by]
-        least, place = np.where(right, least[by:], least[:-by]), np.where(right, place[by:], place[:-by])
+        least = np.minimum(least[:-by], least[by:])
         run += by
-    return least, place
+    return least
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,10 +59,11 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     found ^= found >> np.uint64(31)
     found *= np.uint64(0xBF58476D1CE4E5B9)
     found ^= found >> np.uint64(29)
-    one, at = _smallest(found, window)
-    other, beside = _smallest(found * np.uint64(0x94D049BB133111EB), window)
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(beside) != 0)]))
-    return one[first] * np.uint64(0x9E3779B97F4A7C15) + other[first], first, np.append(first[1:], len(at)) - 1
+    one = _smallest(found, window)
+    other = _smallest(found * np.uint64(0x94D049BB133111EB), window)
+    first = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])]))
+    at, beside = (chosen[first] & np.uint64(0xFFFFFFFF) for chosen in (one, other))
+    return found[at] * np.uint64(0x9E3779B97F4A7C15) + found[beside], first, np.append(first[1:], len(one)) - 1
 
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
