@@ -7,6 +7,9 @@ a reader never sees half of a run, and nothing a previous run wrote is
 overwritten or deleted.  ``read_table`` returns a table's latest version.  The churn and
 recommendation jobs write plain Parquet, to a new output folder for each run.
 
+``load`` and ``load-csv`` type the lines once.  Every later job with the same output folder
+reads the lines that they published; load a new export before running the others on it.
+
 Command line::
 
     python -m basketry.plans.jobs load      <input folder> <output folder>
@@ -114,6 +117,12 @@ def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
     return read_table(spark, out, "invoice_lines_typed")
 
 
+def _lines(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The lines published under ``out``, or the raw export of ``folder`` where none were."""
+    published = KeyedTable(spark, f"{out}/invoice_lines_typed").read()
+    return T.invoice_lines(spark, folder) if published is None else published
+
+
 def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
               whole_end_day: bool = False) -> DataFrame:
     """The descriptive dashboard for a date range (default: the data's full range).
@@ -124,9 +133,10 @@ def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
     lines themselves are not, since re-reading the pruned columns costs less
     than materialising every line.
     """
-    # Parse once: publish the typed lines, then every chart reads the
-    # columnar table with its own column pruning and pushed date bounds.
-    load_invoice_lines(spark, folder, out)
+    # Parse once: unless the typed lines are published already, publish them, then every chart
+    # reads the columnar table with its own column pruning and pushed date bounds.
+    if KeyedTable(spark, f"{out}/invoice_lines_typed").read() is None:
+        load_invoice_lines(spark, folder, out)
     lines = read_typed_lines(spark, out)
     if start is None or end is None:
         bounds = L.date_bounds(lines).collect()[0]
@@ -170,7 +180,7 @@ def dashboard(spark: SparkSession, folder: str, out: str, start=None, end=None,
 
 def rfm_leaderboards(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Publish the full RFM table (replacing the previous run's) and the three boards."""
-    rfm_rows = R.rfm(L.window_lines(T.invoice_lines(spark, folder)))
+    rfm_rows = R.rfm(L.window_lines(_lines(spark, folder, out)))
     table = KeyedTable(spark, f"{out}/rfm", ["customer_id"])
     version = _run_version()
     table.replace(rfm_rows, version)
@@ -189,7 +199,7 @@ def customer_segmentation(spark: SparkSession, folder: str, out: str, k: int = 5
     counts.
     """
     # RFM is computed once and pinned; the sweep's k-cluster fit is the segmentation.
-    rfm_rows = reliable_checkpoint(R.rfm(L.window_lines(T.invoice_lines(spark, folder))))
+    rfm_rows = reliable_checkpoint(R.rfm(L.window_lines(_lines(spark, folder, out))))
     version = _run_version()
     sweep, segments = S.sweep_and_segments(rfm_rows, k, method=method)
     _publish(spark, out, "k_selection", sweep, version)
@@ -217,7 +227,7 @@ def churn_risk(spark: SparkSession, folder: str, out: str, horizon: int = CH.HOR
     ``<out>/churn_scores`` has current scores, as of the end of the window.  ``<out>/churn_test``,
     which is returned, has the scores of ``horizon`` days earlier next to what came true.
     """
-    lines = T.invoice_lines(spark, folder)
+    lines = _lines(spark, folder, out)
     end = _last_day(lines)
     summary = reliable_checkpoint(CH.invoice_summary(L.window_lines(lines)))
     CH.churn_scores(summary, end + dt.timedelta(1), horizon).write.parquet(f"{out}/churn_scores")
@@ -233,7 +243,7 @@ def product_recommendations(spark: SparkSession, folder: str, out: str, test_day
     ``<out>/recommendations`` is learned from the whole window.  ``<out>/recommendation_test``,
     which is returned, is learned without the last ``test_days`` and tells what was bought in them.
     """
-    lines = T.invoice_lines(spark, folder)
+    lines = _lines(spark, folder, out)
     cut = F.lit(_last_day(lines) - dt.timedelta(test_days)).cast("timestamp_ntz")
     bought = reliable_checkpoint(
         L.purchase_lines(L.window_lines(lines)).where("customer_id is not null and description is not null")

@@ -41,3 +41,11 @@ def test_a_date_range_reads_only_its_months(spark, small_folder, scratch):
     plan = lines._jdf.queryExecution().executedPlan().toString()
     filters = plan[plan.index("PartitionFilters"):].split("]")[0]
     assert "month" in filters
+
+
+def test_jobs_read_the_lines_that_were_published(spark, small_folder, scratch):
+    jobs.load_invoice_lines(spark, small_folder, scratch)
+    published = jobs.rfm_leaderboards(spark, "/no/such/folder", scratch)
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, reports.rfm_leaderboards(spark, small_folder).collect()))
+    overview = jobs.dashboard(spark, "/no/such/folder", scratch)
+    assert overview.collect() == reports.dashboard_overview(spark, small_folder).collect()
