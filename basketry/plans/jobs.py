@@ -7,8 +7,9 @@ a reader never sees half of a run, and nothing a previous run wrote is
 overwritten or deleted.  ``read_table`` returns a table's latest version.  The churn and
 recommendation jobs write plain Parquet, to a new output folder for each run.
 
-``load`` and ``load-csv`` type the lines once.  Every later job with the same output folder
-reads the lines that they published; load a new export before running the others on it.
+``load`` and ``load-csv`` type the lines once, and so does ``dashboard`` where neither ran.  The
+other jobs but ``quality`` read the lines published in their output folder, if there are any:
+when there is a new export, load it again first.
 
 Command line::
 
