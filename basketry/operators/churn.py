@@ -65,9 +65,10 @@ def fit_churn_model(examples: DataFrame) -> LogisticRegressionModel | None:
 
     Customers with equal signals and outcome are one weighted row, of which there are some
     thousands at most.  In one partition and in order, they always give the same model.
+    They are counted in many tasks before they go there.
     """
     alike = examples.groupBy(*_SIGNALS, F.col("churned").cast("double").alias("label")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight")).coalesce(1).sortWithinPartitions(*_SIGNALS, "label").persist()
+        F.count(F.lit(1)).cast("double").alias("weight")).repartition(1).sortWithinPartitions(*_SIGNALS, "label").persist()
     try:
         if alike.select("label").distinct().count() < 2:
             return None

@@ -98,3 +98,12 @@ def test_recommendations_are_followed_more_often_than_chance(spark, medium_folde
     # Over all products and customers, some 1.3% of what was left to buy was bought.
     assert found["bought_later"].mean() > 2 * 0.013
     assert spark.read.parquet(os.path.join(out, "recommendations")).count() >= len(found)
+
+
+def test_customers_are_counted_in_many_tasks_before_the_model_learns(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(CH, "_vectors", lambda rows, real=CH._vectors: seen.append(rows) or real(rows))
+    rows = [(i / 4, 1.0, 1.0, i % 3 == 0) for i in range(40)]
+    assert CH.fit_churn_model(spark.createDataFrame(rows, [*CH._SIGNALS, "churned"]))
+    plan = seen[0]._jdf.queryExecution().analyzed().toString()
+    assert "Repartition 1, true" in plan and "Repartition 1, false" not in plan
