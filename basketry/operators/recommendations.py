@@ -13,59 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.together import counted_together, product_numbers
 from basketry.session import reliable_checkpoint
 
 #: Products that each product points to.
 NEIGHBOURS = 100
-#: Products whose co-buyers are counted at once, and customers per task.
-BLOCK, CUSTOMERS_PER_TASK = 1024, 200_000
+#: Products whose common buyers are counted at once, on each side.
+BLOCK = 8192
 #: Weight of plain popularity, small enough to break draws only.
 POPULARITY = 1e-3
 
 
-def _baskets(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """All products of each customer by number, ascending."""
-    return (purchases.select("customer_id", "description").distinct()
-            .join(products, "description").groupBy("customer_id")
-            .agg(F.sort_array(F.collect_list("product")).alias("products")))
-
-
-def bought_together(baskets: DataFrame, n_products: int) -> DataFrame:
-    """How many customers bought both ``product`` and ``other``, for all pairs that someone did.
-
-    Each task multiplies 0/1 matrices of its customers, for one block of products after the
-    other, so a customer who bought everything costs no more than one row.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, totals = None, None
-
-        def found() -> pa.RecordBatch:
-            product, other = np.nonzero(totals)
-            return pa.RecordBatch.from_arrays([pa.array(product + at * BLOCK), pa.array(other), pa.array(
-                totals[product, other].astype(np.int64))], ["product", "other", "buyers"])
-
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                blocks = part.column(0).to_numpy()
-                sizes = part.column(1).value_lengths().to_numpy()
-                held = part.column(1).flatten().to_numpy()
-                for block in np.unique(blocks):
-                    if block != at:
-                        if at is not None:
-                            yield found()
-                        at, totals = block, np.zeros((min(BLOCK, n_products - block * BLOCK), n_products))
-                    rows = blocks == block
-                    bought = np.zeros((rows.sum(), n_products), np.float32)
-                    bought[np.repeat(np.arange(len(bought)), sizes[rows]), held[np.repeat(rows, sizes)]] = 1
-                    totals += bought[:, block * BLOCK:(block + 1) * BLOCK].T @ bought
-        if at is not None:
-            yield found()
-
-    blocks = F.sequence(F.lit(0), F.lit((n_products - 1) // BLOCK))
-    return (baskets.select(F.explode(blocks).alias("block"), "products").sortWithinPartitions("block")
-            .mapInArrow(count, "product long, other long, buyers long")
-            .where("product != other").groupBy("product", "other").agg(F.sum("buyers").alias("buyers")))
+def _nearest(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The products that most buyers of each row's product bought, those with lower numbers first; it is one of them itself."""
+    n = min(NEIGHBOURS + 1, counts.shape[1])
+    order = np.arange(counts.shape[1]) - counts.astype(np.int64) * counts.shape[1]
+    return np.repeat(np.arange(len(counts)), n), np.argpartition(order, n - 1, axis=1)[:, :n].ravel()
 
 
 def recommended_products(purchases: DataFrame, n: int = 5) -> DataFrame:
@@ -77,40 +40,59 @@ def recommended_products(purchases: DataFrame, n: int = 5) -> DataFrame:
     for each, which grows with the range on offer, not with the sales.
     """
     purchases = purchases.where("customer_id is not null and description is not null")
-    spark = purchases.sparkSession
-    sold = purchases.groupBy("description").agg(F.count_distinct("customer_id").alias("buyers")).orderBy("description").collect()
-    schema = "customer_id long, rank int, description string, score double"
-    if not sold:
-        return spark.createDataFrame([], schema)
-    names, buyers = [row["description"] for row in sold], np.array([row["buyers"] for row in sold], float)
-    numbered = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "description string, product int")
-    baskets = reliable_checkpoint(_baskets(purchases, numbered))
-    together = bought_together(baskets.coalesce(baskets.count() // CUSTOMERS_PER_TASK + 1), len(names))
+    schema = "customer_id long, rank int, product int, score double"
+    numbered = product_numbers(purchases.select("description"))
+    n_products = numbered.count()
+    if not n_products:
+        return purchases.sparkSession.createDataFrame([], "customer_id long, rank int, description string, score double")
+    baskets = reliable_checkpoint(purchases.join(F.broadcast(numbered), "description").groupBy("customer_id")
+                                  .agg(F.sort_array(F.collect_set("product")).alias("products")))
+    buyers = np.zeros(n_products)
+    for row in baskets.select(F.explode("products").alias("product")).groupBy("product").count().collect():
+        buyers[row["product"]] = row["count"]
 
     # Of the buyers of a product, the share who also bought the other.
-    best = Window.partitionBy("product").orderBy(F.desc("buyers"), "other")
-    pairs = (together.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS)
-             .orderBy("product", "place").toPandas())
-    to = np.zeros((len(names), NEIGHBOURS), np.int32)
-    share = np.zeros((len(names), NEIGHBOURS))
+    together = counted_together(baskets.select("products"), n_products, _nearest, both_ways=True, width=BLOCK)
+    best = Window.partitionBy("product").orderBy(F.desc("baskets"), "other")
+    pairs = (together.where("product != other").withColumn("place", F.row_number().over(best))
+             .where(F.col("place") <= NEIGHBOURS).toPandas())
+    to = np.zeros((n_products, NEIGHBOURS), np.int32)
+    share = np.zeros((n_products, NEIGHBOURS))
     at = pairs["product"].to_numpy(), pairs["place"].to_numpy() - 1
-    to[at], share[at] = pairs["other"], pairs["buyers"] / buyers[pairs["product"]]
+    to[at], share[at] = pairs["other"], pairs["baskets"] / buyers[pairs["product"]]
     popular = POPULARITY * buyers / buyers.max()
 
+    by_popularity = np.argsort(-popular, kind="stable").astype(np.int32)
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes, seen = np.zeros(n_products), np.zeros(n_products, bool)
         for batch in batches:
             customers, ranks, products, scores = [], [], [], []
             for customer, held in zip(batch.column(0).to_pylist(), batch.column(1)):
                 held = held.values.to_numpy()
-                score = popular + np.bincount(to[held].ravel(), share[held].ravel(), len(names)) / len(held)
-                score[held] = -1
+                near = to[held].ravel()
+                np.add.at(votes, near, share[held].ravel())
+                near = np.sort(near)
+                near = near[np.diff(near, prepend=-1) > 0]
+                # Without votes, only the most popular products can be among the best.
+                seen[near] = seen[held] = True
+                popular_ones = by_popularity[:len(near) + len(held) + n]
+                rest = popular_ones[~seen[popular_ones]][:n]
+                seen[held] = False
+                left = np.concatenate([near[seen[near]], rest])
+                score = popular[left] + votes[left] / len(held)
+                votes[near], seen[near] = 0, False
+                if len(left) > n:
+                    good = score >= np.partition(score, len(left) - n)[len(left) - n]
+                    left, score = left[good], score[good]
                 # Products are numbered by name, so equal scores go by name.
-                chosen = np.argsort(-score, kind="stable")[:min(n, len(names) - len(held))]
-                customers += [customer] * len(chosen)
-                ranks += range(1, len(chosen) + 1)
-                products += [names[i] for i in chosen]
-                scores += score[chosen].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(customers, pa.int64()), pa.array(ranks, pa.int32()), pa.array(products, pa.string()),
-                                              pa.array(scores, pa.float64())], ["customer_id", "rank", "description", "score"])
-
-    return baskets.select("customer_id", "products").mapInArrow(choose, schema)
+                best = np.lexsort((left, -score))[:n]
+                customers += [customer] * len(best)
+                ranks += range(1, len(best) + 1)
+                products += left[best].tolist()
+                scores += score[best].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(customers, pa.int64()), pa.array(ranks, pa.int32()), pa.array(products, pa.int32()),
+                                              pa.array(scores, pa.float64())], ["customer_id", "rank", "product", "score"])
+
+    found = baskets.select("customer_id", "products").mapInArrow(choose, schema)
+    return found.join(F.broadcast(numbered), "product").select("customer_id", "rank", "description", "score")
