@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_sales, month_start
 from basketry.operators.lines import default_range, in_range, purchase_lines
 from basketry.operators.products import zero_money
+from basketry.operators.together import counted_together, product_numbers
 from basketry.session import reliable_checkpoint
 
 UNCATEGORISED = "Uncategorised"
@@ -64,21 +66,21 @@ def basket_pairs(window: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Products found together on more than ``min_baskets`` invoices, with support, confidence and lift.
 
     A pair cannot be more frequent than its products, so rarer products leave the baskets
-    before pairs are formed.
+    before pairs are counted.
     """
-    items = reliable_checkpoint(purchase_lines(window).filter(F.col("description").isNotNull())
-                                .select("invoice_no", F.col("description").alias("product")).distinct())
-    baskets = items.select(F.count_distinct("invoice_no")).scalar()
-    frequent = items.groupBy("product").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_baskets)
-    kept = items.join(frequent, "product")
-    first = kept.select("invoice_no", F.col("product").alias("product_a"), F.col("n").alias("n_a"))
-    second = kept.select("invoice_no", F.col("product").alias("product_b"), F.col("n").alias("n_b"))
-    pairs = (first.join(second, "invoice_no").filter("product_a < product_b")
-             .groupBy("product_a", "product_b")
-             .agg(F.count(F.lit(1)).alias("basket_count"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-             .filter(F.col("basket_count") > min_baskets))
-    together = F.col("basket_count")
+    items = purchase_lines(window).filter("invoice_no is not null and description is not null").select("invoice_no", "description")
+    often = items.groupBy("description").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_baskets)
+    numbered = product_numbers(often.select("description"))
+    baskets = reliable_checkpoint(items.join(F.broadcast(numbered), "description", "left").groupBy("invoice_no")
+                                  .agg(F.collect_set("product").alias("products")).select("products"))
+    n = baskets.count()
+    counts = reliable_checkpoint(counted_together(baskets, numbered.count(), lambda counts: np.nonzero(counts > min_baskets)))
+    product = counts.filter("product = other").join(numbered, "product")
+    a = product.select("product", F.col("description").alias("product_a"), F.col("baskets").alias("n_a"))
+    b = product.select(F.col("product").alias("other"), F.col("description").alias("product_b"), F.col("baskets").alias("n_b"))
+    pairs = counts.filter("product < other").join(F.broadcast(a), "product").join(F.broadcast(b), "other")
+    together = F.col("baskets")
     return pairs.select(
-        "product_a", "product_b", "basket_count", (together / baskets).alias("support"),
+        "product_a", "product_b", together.alias("basket_count"), (together / n).alias("support"),
         (together / F.col("n_a")).alias("confidence_ab"), (together / F.col("n_b")).alias("confidence_ba"),
-        (together / F.col("n_a") / (F.col("n_b") / baskets)).alias("lift"))
+        (together / F.col("n_a") / (F.col("n_b") / n)).alias("lift"))

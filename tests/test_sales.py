@@ -61,3 +61,15 @@ def test_quality_counts_every_failing_row(spark):
                 "negative_price": 1, "negative_quantity": 2, "refund_prefix": 2, "repeated_row": 2}
     assert dict(map(tuple, invoice_line_quality(spark.createDataFrame(rows, RAW_SCHEMA)).collect())) == expected
     assert dict(map(tuple, invoice_line_quality(spark.createDataFrame([], RAW_SCHEMA)).collect())) == dict.fromkeys(expected, 0)
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_a_basket_never_become_rows(spark):
+    lines = typed(spark, [(str(i), code, 1, "2021-01-05 10:00:00", 1.0, 1, "UK") for i in range(3) for code in "ABC"])
+    lines = lines.union(typed(spark, [("9", "A", 1, "2021-01-01 10:00:00", 1.0, 1, "UK"), ("8", "A", 1, "2021-01-09 10:00:00", 1.0, 1, "UK")]))
+    pairs = basket_pairs(lines, min_baskets=2)
+    assert {(r.product_a, r.product_b, r.basket_count) for r in pairs.collect()} == {("A", "B", 3), ("A", "C", 3), ("B", "C", 3)}
+    assert "invoice_no" not in plan(pairs)
