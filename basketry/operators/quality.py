@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import parse_invoice_ts
@@ -15,30 +15,40 @@ CHECKS = [
 ]
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits of the SHA-256 of all ``columns``: equal for equal rows, nulls included, and different for others.
+
+    Each value's text follows its length, so that no two rows are written alike.
+    """
+    def written(name: str) -> Column:
+        value = F.col(name)
+        if name == "unit_price":
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # 0 and -0 are equal
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.substring(F.unhex(F.sha2(F.concat(*map(written, columns)).cast("binary"), 256)), 1, 16)
+
+
 def invoice_line_quality(raw: DataFrame) -> DataFrame:
     """Rows failing each check, one row per check (all nine, 0 when none fail).
 
-    Identical rows are grouped first (nulls compare equal in a grouping), so a
-    single shuffle yields both the repeated-row count (rows minus distinct
-    rows) and, weighted by each group's size, every per-row check.
+    Repeated rows are all rows minus the distinct ones.  To tell those apart, only a
+    digest of each row is shuffled; the other checks are counted where the rows are.
     """
-    cols = [f.name for f in RAW_SCHEMA.fields]
-    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+    digests = raw.select(row_digest([f.name for f in RAW_SCHEMA.fields]).alias("digest"))
+    distinct = digests.distinct().select(F.count(F.lit(1))).scalar()
 
     price = F.col("unit_price")
-    counts = groups.agg(
-        weighted(parse_invoice_ts("invoice_date").isNull()).alias("unparsed_time"),
-        weighted(F.col("customer_id").isNull()).alias("null_customer"),
-        weighted(F.col("description").isNull()).alias("null_description"),
-        weighted(price.isNull()).alias("null_price"),
-        weighted(price == 0).alias("zero_price"),
-        weighted(price < 0).alias("negative_price"),
-        weighted(F.col("quantity") < 0).alias("negative_quantity"),
-        weighted(F.col("invoice_no").startswith("C")).alias("refund_prefix"),
-        (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_row"),
-    )
+    counts = raw.agg(
+        F.count_if(parse_invoice_ts("invoice_date").isNull()).alias("unparsed_time"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+        F.count_if(F.col("description").isNull()).alias("null_description"),
+        F.count_if(price.isNull()).alias("null_price"),
+        F.count_if(price == 0).alias("zero_price"),
+        F.count_if(price < 0).alias("negative_price"),
+        F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
+        F.count_if(F.col("invoice_no").startswith("C")).alias("refund_prefix"),
+        F.count(F.lit(1)).alias("rows"),
+    ).withColumn("repeated_row", F.col("rows") - distinct).drop("rows")
     return counts.unpivot([], CHECKS, "check", "bad_rows")

@@ -73,3 +73,11 @@ def test_pairs_of_a_basket_never_become_rows(spark):
     pairs = basket_pairs(lines, min_baskets=2)
     assert {(r.product_a, r.product_b, r.basket_count) for r in pairs.collect()} == {("A", "B", 3), ("A", "C", 3), ("B", "C", 3)}
     assert "invoice_no" not in plan(pairs)
+
+
+def test_repeated_rows_are_told_apart_without_moving_them(spark):
+    rows = [("1", "A", "x", 1, "t", 0.0, 1, "UK"), ("1", "A", "x", 1, "t", -0.0, 1, "UK"), ("1", "A", None, 1, "t", None, None, "UK"),
+            ("1", "A", None, 1, "t", None, None, "UK"), ("1", "A", "", 1, "t", None, None, "UK"), ("1A", "", "-", 1, "t", None, None, "UK")]
+    checks = invoice_line_quality(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert dict(map(tuple, checks.collect()))["repeated_row"] == 2
+    assert "hashpartitioning(" in plan(checks) and "hashpartitioning(invoice_no" not in plan(checks)
