@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm import (bpe, contamination, embeddings, mixing, passages, quality, scoring, simhash, target_sampling,
                           token_files, warc)
+from basketry.llm.storage import new_folder
 from basketry.plans.tables import table_path
 
 
@@ -21,8 +23,9 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as bit-packed token ids and digest what the files hold."""
-    return token_files.token_digests(read(spark, folder, "documents"), tokenizer_path())
+    """Write all documents as bit-packed token ids and digest what the files hold; ``folder`` is where they are."""
+    files = new_folder(spark, "token-files")
+    return token_files.token_digests(read(spark, folder, "documents"), tokenizer_path(), folder=files).withColumn("folder", F.lit(files))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,15 +217,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_file: str, end_id: int = 2, folder: str | None = None) -> DataFrame:
     """Write the texts of ``docs`` to token-id files, read them back, and digest each document.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the
     document's ids: what a training job compares to know that its files are whole.
-    ``folder`` is where the files are.
+    The files go to ``folder``, which must be new, or to one of their own.
     """
-    folder = new_folder(docs.sparkSession, "token-files")
+    folder = folder or new_folder(docs.sparkSession, "token-files")
     write_token_files(docs, folder, tokenizer_file, end_id)
     return (read_token_files(docs.sparkSession, folder)
-            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"),
-                    F.lit(folder).alias("folder")))
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))

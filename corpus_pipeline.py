@@ -16,7 +16,7 @@ from basketry.llm.mixing import mixed, word_count
 from basketry.llm.quality import weighed
 from basketry.llm.queries import read, tokenizer_path
 from basketry.llm.simhash import simhash_groups
-from basketry.llm.storage import stored
+from basketry.llm.storage import new_folder, stored
 from basketry.llm.token_files import token_digests
 
 #: Importance weight below which a document is clearly unlike good text.
@@ -53,8 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the mixture as bit-packed token ids and digest what the files hold."""
-    return token_digests(docs, tokenizer_path())
+    """Write the mixture as bit-packed token ids and digest what the files hold; ``folder`` is where they are."""
+    files = new_folder(spark, "token-files")
+    return token_digests(docs, tokenizer_path(), folder=files).withColumn("folder", F.lit(files))
 
 
 STAGES = [
