@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +27,8 @@ REMEMBERED, LONGEST_REMEMBERED = 250_000, 64
 CUT_BYTES = 1 << 20
 
 _APOSTROPHE = ord("'")
+#: A line break before a word, a word with the space before it, or any white space left.
+_WORD = re.compile(r"\n(?=[^ \n])| ?[^ \n]+|[ \n]+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,6 +67,15 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
     return cut.reshape(-1)
 
 
+def words_of(text: str) -> list[str]:
+    """The words into which the tokenizer splits a text of letters with single spaces or line breaks between; none for others.
+
+    A space belongs to the word behind it, a line break is a word of its own.
+    """
+    words = _WORD.findall(text)
+    return words if all(word == "\n" or word.removeprefix(" ").isalpha() for word in words) else []
+
+
 class FragmentEncoder(dict):
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
@@ -85,18 +98,22 @@ class FragmentEncoder(dict):
         if self.in_fragments:
             self.cut = certain_cuts(token_bytes(self.tokenizer))
             self.letters = {b: letter for letter, b in byte_letters().items()}
+            self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, fragment: bytes) -> bytes:
-        """Ids of a fragment; one that is a single word needs no splitter, only merges."""
+        """Ids of a fragment; single words need no splitter, only merges, and several are put together from their own ids."""
         text = fragment.decode()
         if text.removeprefix(" ").isalpha():
-            ids = [token.id for token in self.tokenizer.model.tokenize(fragment.decode("latin-1").translate(self.letters))]
+            letters = text.replace(" ", self.letters[0x20]) if text.isascii() else fragment.decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.merge(letters)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        elif len(words := words_of(text)) > 1:
+            found = b"".join([self[word.encode()] for word in words])
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(fragment) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
-                self.clear()
+                self.forget_latest()
             self[fragment] = found
         return found
 
@@ -106,9 +123,14 @@ class FragmentEncoder(dict):
                 else np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
                 for text in texts]
 
+    def forget_latest(self) -> None:
+        """Keep half of what may be remembered: the fragments that came first, as frequent ones do."""
+        while len(self) > REMEMBERED // 2:
+            self.popitem()
+
     def forget(self) -> None:
-        """Free the memory of a worker that may go on to other work."""
-        self.clear()
+        """Free memory of a worker that may go on to other work."""
+        self.forget_latest()
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()  # back to the system, not only to Python
 

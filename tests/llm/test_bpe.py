@@ -40,6 +40,14 @@ def test_a_seam_between_parts_of_a_long_text_changes_nothing(vocabulary, monkeyp
     assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == encoder.tokenizer.encode(text).ids
 
 
+def test_frequent_fragments_stay_remembered(vocabulary, monkeypatch):
+    monkeypatch.setattr("basketry.llm.bpe.REMEMBERED", 8)
+    encoder = FragmentEncoder(vocabulary)
+    text = " early," + "".join(f" {'abcdefghij'[i] * 3}é\nword" for i in range(10))
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == encoder.tokenizer.encode(text).ids
+    assert b" early" in encoder and len(encoder) <= 8
+
+
 def test_truncation_and_other_splitters_are_left_out_of_fragments(vocabulary):
     settings_ = json.loads(vocabulary)
     settings_["truncation"] = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
