@@ -11,6 +11,8 @@ most frequent word is one entry per chunk.  Texts are compressed and move once,
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -93,8 +95,16 @@ def _chunk(rows: pa.Table) -> tuple[pa.Table, list[bool], list[np.ndarray]]:
     return docs, good.to_pylist(), [hashes_of(unpack(text.as_py())) for text in docs["packed"]]
 
 
+def _small(counts: Iterable[np.ndarray]) -> pa.Array:
+    """Compressed counts: most are small, and so take about a byte each on their way."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(x.tobytes()) for x in counts], pa.binary())
+
+
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """Undo :func:`_small` and put all counts in one array."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(unpack, column.to_pylist())), kind)
 
 
 def _corpus_counts(filed_docs: DataFrame, range_bits: int) -> DataFrame:
@@ -109,13 +119,14 @@ def _corpus_counts(filed_docs: DataFrame, range_bits: int) -> DataFrame:
         of_good = np.bincount(place[np.repeat(np.array(good, bool), list(map(len, hashes)))], minlength=len(held))
         cuts = [0, *np.searchsorted(held, edges).tolist(), len(held)]
         short = np.ascontiguousarray(held.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        columns = short, of_good.astype("<u4"), every.astype("<u4")
+        parts = lambda column: [column[a:b] for a, b in zip(cuts, cuts[1:])]
         return pa.table([pa.array(range(ranges), pa.int64()), pa.array([rows["chunk"][0].as_py()] * ranges, pa.int64()),
-                         *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in columns)],
+                         pa.array([x.tobytes() for x in parts(short)], pa.binary()),
+                         _small(parts(of_good.astype("<u4"))), _small(parts(every.astype("<u4")))],
                         ["range", "chunk", "keys", "good", "every"])
 
     def add(rows: pa.Table) -> pa.Table:
-        short = _joined(rows["keys"], np.uint8).reshape(-1, KEY_BYTES)
+        short = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
         keys = np.zeros((len(short), 8), np.uint8)
         keys[:, :KEY_BYTES] = short
         held, place = np.unique(keys.view("<u8")[:, 0], return_inverse=True)
@@ -124,7 +135,7 @@ def _corpus_counts(filed_docs: DataFrame, range_bits: int) -> DataFrame:
         ends = np.cumsum([len(x) // KEY_BYTES for x in rows["keys"].to_pylist()])[:-1]
         totals = good[pairs].sum(), every[pairs].sum(), len(held) - pairs.sum()
         return pa.table([rows["range"], rows["chunk"],
-                         *(pa.array([x.tobytes() for x in np.split(counts[place], ends)], pa.binary()) for counts in (good, every)),
+                         *(_small(np.split(counts[place], ends)) for counts in (good, every)),
                          *(pa.array([int(x)] * len(rows), pa.int64()) for x in totals)],
                         ["range", "chunk", "good", "every", "n_good", "n_every", "n_words"])
 

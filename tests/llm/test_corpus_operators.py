@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -220,6 +221,13 @@ def test_language_model_scores_against_plain_counts(spark, monkeypatch):
         assert (found[i].target_loss, found[i].background_loss) == pytest.approx(wanted)
 
 
+def test_small_counts_take_about_a_byte():
+    counts = [np.random.default_rng(i).geometric(0.5, 1000).astype("<i8") for i in range(3)] + [np.empty(0, "<i8")]
+    small = scoring._small(counts)
+    assert small.nbytes < 1.2 * 3000
+    assert scoring._joined(pa.chunked_array([small]), "<i8").tolist() == np.concatenate(counts).tolist()
+
+
 def test_target_model_counts_every_good_text(docs, labels, monkeypatch):
     wanted = scoring.scoring_report(docs, labels).orderBy("doc_id").collect()
     monkeypatch.setattr(quality, "LABELLED_ROWS", 1)
