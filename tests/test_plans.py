@@ -1,7 +1,9 @@
 """Physical plan checks: no Python row UDFs, pushed-down bounds, partial top-n."""
 
+from pyspark.sql import functions as F
+
 from basketry.operators import lines as L
-from basketry.plans import jobs, reports
+from basketry.plans import jobs, reports, tables
 
 
 def plan_of(df):
@@ -43,6 +45,20 @@ def test_a_date_range_reads_only_its_months(spark, small_folder, scratch):
     assert "month" in filters
 
 
+def test_a_month_too_large_for_one_task_goes_to_several(spark, small_folder, scratch):
+    lines = tables.invoice_lines(spark, small_folder).repartition(8).withColumn("invoice_ts", F.lit("2024-02-03").cast("timestamp_ntz"))
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert jobs.publish_lines(spark, lines, scratch)["rows"] == lines.count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(jobs.read_typed_lines(spark, scratch).inputFiles()) > 1
+
+
 def test_jobs_read_the_lines_that_were_published(spark, small_folder, scratch):
     jobs.load_invoice_lines(spark, small_folder, scratch)
     published = jobs.rfm_leaderboards(spark, "/no/such/folder", scratch)
