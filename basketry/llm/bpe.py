@@ -76,6 +76,12 @@ def words_of(text: str) -> list[str]:
     return words if all(word == "\n" or word.removeprefix(" ").isalpha() for word in words) else []
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system, not only to Python."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class FragmentEncoder(dict):
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
@@ -99,14 +105,17 @@ class FragmentEncoder(dict):
             self.cut = certain_cuts(token_bytes(self.tokenizer))
             self.letters = {b: letter for letter, b in byte_letters().items()}
             self.merge = self.tokenizer.model.tokenize
+            self.packed = [struct.pack("<I", i) for i in range(max(self.tokenizer.get_vocab().values(), default=-1) + 1)]
+        release_memory()  # what reading the vocabulary took
 
     def __missing__(self, fragment: bytes) -> bytes:
         """Ids of a fragment; single words need no splitter, only merges, and several are put together from their own ids."""
         text = fragment.decode()
-        if text.removeprefix(" ").isalpha():
-            letters = text.replace(" ", self.letters[0x20]) if text.isascii() else fragment.decode("latin-1").translate(self.letters)
-            ids = [token.id for token in self.merge(letters)]
-            found = struct.pack(f"<{len(ids)}I", *ids)
+        if fragment.removeprefix(b" ").isalpha():
+            packed = self.packed
+            found = b"".join([packed[token.id] for token in self.merge(text.replace(" ", self.letters[0x20]))])
+        elif text.removeprefix(" ").isalpha():
+            found = b"".join([self.packed[token.id] for token in self.merge(fragment.decode("latin-1").translate(self.letters))])
         elif len(words := words_of(text)) > 1:
             found = b"".join([self[word.encode()] for word in words])
         else:
@@ -131,15 +140,14 @@ class FragmentEncoder(dict):
     def forget(self) -> None:
         """Free memory of a worker that may go on to other work."""
         self.forget_latest()
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()  # back to the system, not only to Python
+        release_memory()
 
     def _fragments(self, text: bytes) -> bytes:
         found, start = [], 0
         for at in range(0, len(text), CUT_BYTES):
-            # One byte more on the right, so that the pair at the seam is seen.
-            part = np.frombuffer(text, np.uint8)[at:at + CUT_BYTES + 1].astype(np.uint16)
-            ends = (np.flatnonzero(self.cut[(part[:-1] << 8) | part[1:]]) + (at + 1)).tolist()
+            # Each byte and the next, read as one number; the last byte has none.
+            pairs = np.ndarray(min(CUT_BYTES, len(text) - 1 - at), ">u2", text, at, 1)
+            ends = (np.flatnonzero(self.cut[pairs]) + (at + 1)).tolist()
             found += map(self.__getitem__, [text[a:b] for a, b in zip([start, *ends], ends)])
             start = ends[-1] if ends else start
         if start < len(text):

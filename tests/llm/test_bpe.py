@@ -48,6 +48,11 @@ def test_frequent_fragments_stay_remembered(vocabulary, monkeypatch):
     assert b" early" in encoder and len(encoder) <= 8
 
 
+def test_words_of_one_token_share_its_packed_id(vocabulary):
+    encoder = FragmentEncoder(vocabulary)
+    assert encoder[b" the"] is encoder.packed[encoder.tokenizer.encode(" the").ids[0]]
+
+
 def test_truncation_and_other_splitters_are_left_out_of_fragments(vocabulary):
     settings_ = json.loads(vocabulary)
     settings_["truncation"] = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
