@@ -47,6 +47,12 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def _forget() -> None:
+    """Free the memory of a worker that may go on to other work."""
+    _hashes.clear()
+    pa.system_memory_pool().release_unused()
+
+
 def features(text: bytes | None) -> np.ndarray:
     """Buckets of a text's words, and of its runs of one to three word shapes.
 
@@ -106,8 +112,7 @@ def _feature_counts(marked: DataFrame) -> np.ndarray:
                 for k in (0, 1):
                     if found[k]:
                         totals[k] += np.bincount(np.concatenate(found[k]), minlength=BUCKETS)
-        _hashes.clear()
-        pa.system_memory_pool().release_unused()  # the worker may go on to other work
+        _forget()
         held = np.flatnonzero(totals.sum(0))
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[1][held]), pa.array(totals[:, held].sum(0))],
                                          ["bucket", "good", "every"])
@@ -152,11 +157,12 @@ def weighed(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_
     counts = docs.sparkSession.sparkContext.broadcast(_feature_counts(marked))
 
     @F.arrow_udf("double")
-    def weigh(texts: pa.Array, good: pa.Array) -> pa.Array:
-        if not counts.value[0].any():
-            return pa.array(np.zeros(len(texts)))
-        return pa.array([log_weight(features(text.as_py()), counts.value, is_good.as_py())
-                         for text, is_good in zip(texts, good)], pa.float64())
+    def weigh(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = counts.value[0].any()
+        for texts, good in batches:
+            yield pa.array([log_weight(features(text.as_py()), counts.value, is_good.as_py())
+                            for text, is_good in zip(texts, good)] if known else np.zeros(len(texts)), pa.float64())
+        _forget()
 
     return marked.select("doc", weigh("text", "good").alias("log_weight"))
 

@@ -16,7 +16,7 @@ import corpus_pipeline
 from basketry.llm import (contamination, embeddings, mixing, passages, preferences, quality, scoring, simhash,
                           token_files, warc)
 from basketry.llm.bk_tree import BKForest
-from basketry.llm.bwt import repeated_starts
+from basketry.llm.bwt import repeated_starts, sorted_places
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 LONG = " ".join(WORDS[i * 7 % 19] + str(i) for i in range(400))
@@ -68,6 +68,11 @@ def test_interval_search_finds_every_repeated_string(parts, length):
     assert repeated_starts(symbols, length).tolist() == wanted
 
 
+def test_equal_values_are_sorted_by_place():
+    values, places = sorted_places(np.array([7, 2, 7, 0, 2, 2]))
+    assert values.tolist() == [0, 2, 2, 2, 7, 7] and places.tolist() == [3, 1, 4, 5, 0, 2]
+
+
 def test_a_frequent_short_string_links_nothing_but_longer_passages(spark):
     """A line of 40 bytes, made up for the test, in texts that differ around it; few share more."""
     rng, line = np.random.default_rng(13), "all rights are reserved by their owners."
@@ -269,3 +274,14 @@ def test_empty_tables(spark, docs, labels):
                   warc.archive_report(spark.createDataFrame([], "page_id long, url string, html string")),
                   embeddings.embedding_report(spark.createDataFrame([], "vec_id long, embedding array<double>"))):
         assert found.count() == 0
+
+
+def test_workers_keep_no_words_after_weighing(docs, labels):
+    """Workers go on to other work, and what they remember of the last adds to its memory."""
+    assert quality.weighed(docs, labels).select("log_weight").collect()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(quality._hashes)])], ["n"])
+
+    assert {row.n for row in docs.sparkSession.range(0, 8, 1, 8).mapInArrow(remembered, "n long").collect()} == {0}
