@@ -7,6 +7,7 @@ again; each is encoded on its own, and the ids are put together in order.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Fragments whose ids are remembered, and the longest that is: together they bound a worker's memory.
-REMEMBERED, LONGEST_REMEMBERED = 250_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
 #: Bytes of text that are cut into fragments at once.
 CUT_BYTES = 1 << 20
 
@@ -80,6 +81,8 @@ def release_memory() -> None:
     """Give memory that is free back to the system, not only to Python."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps what it frees
+        trim(0)
 
 
 class FragmentEncoder(dict):
@@ -165,6 +168,12 @@ def fragment_encoder(tokenizer_json: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_json)
 
 
+def forget_encoders() -> None:
+    """Free the memory of this Python worker's encoders, once it has other work; they are made again when needed."""
+    fragment_encoder.cache_clear()
+    release_memory()
+
+
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

@@ -27,13 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.bpe import fragment_encoder
+from basketry.llm.bpe import forget_encoders, fragment_encoder
 from basketry.llm.storage import new_folder
 
 MAGIC = b"PACKIDS1"
 HEADER = struct.Struct("<8s4I3Q")
 BLOCK_IDS = 8192
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 250_000
 END_MARK = b"\n"
 
 
@@ -183,6 +183,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
              .load(folder).where("length > 0").select("content"))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()  # the worker may have written the files
         for batch in batches:
             for content in batch.column(0):
                 found = [(x.shard, x.n_ids) for x in segments(content.as_buffer())]
@@ -197,6 +198,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         total += n_ids
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             for content in batch.column(0):
                 start = None
@@ -213,6 +215,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                             pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
                         ], ["doc_id", "start", "n_tokens", "ids"])
                     start += segment.n_ids
+        forget_encoders()
 
     return files.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 

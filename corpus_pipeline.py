@@ -8,6 +8,9 @@ documents; the last returns the packed token ids' digests.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,29 @@ from basketry.llm.token_files import token_digests
 
 #: Importance weight below which a document is clearly unlike good text.
 LEAST_WEIGHT = 0.05
+#: Most bytes that Spark hands to Python at once.  Each task holds a batch several times over, in the JVM and in Python.
+BATCH_BYTES = 4 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Let the session hand texts to Python in batches of ``BATCH_BYTES``, also when the result is read later."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return run_stage
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that are clearly unlike good text; none goes by chance."""
     return weighed(docs, read(spark, folder, "labels")).where(F.exp("log_weight") >= LEAST_WEIGHT).select("doc.*")
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
@@ -40,6 +59,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.join(copies, key == copies["key"], "left_anti")
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     return contamination(docs, read(spark, folder, "benchmark")).where(~is_contaminated()).select("doc.*")
@@ -52,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixed(sized).select("doc.row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
+@in_small_batches
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the mixture as bit-packed token ids and digest what the files hold; ``folder`` is where they are."""
     files = new_folder(spark, "token-files")

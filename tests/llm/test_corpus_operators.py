@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from basketry.llm import (contamination, embeddings, mixing, passages, preferences, quality, scoring, simhash,
+from basketry.llm import (bpe, contamination, embeddings, mixing, passages, preferences, quality, scoring, simhash,
                           token_files, warc)
 from basketry.llm.bk_tree import BKForest
 from basketry.llm.bwt import repeated_starts, sorted_places
@@ -59,6 +59,30 @@ def test_token_files_hold_what_the_tokenizer_gives(docs):
         start += len(ids)
 
 
+def test_a_worker_that_reads_token_files_keeps_no_encoder(docs, tmp_path):
+    """Workers that wrote the files read them next, and their encoders would add to the memory of that."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    def encoders(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([bpe.fragment_encoder.cache_info().currsize] * len(batch))], ["n"])
+
+    def encode(batches):
+        bpe.fragment_encoder(vocabulary)
+        yield from batches
+
+    token_files.write_token_files(docs, f"{tmp_path}/ids", path, 2)
+    found = token_files.read_token_files(docs.sparkSession, f"{tmp_path}/ids")
+    # Every worker gets an encoder; those that read the few files free theirs.
+    spark = docs.sparkSession
+    spark.range(0, 64, 1, 64).mapInArrow(encode, "id long").count()
+    before = spark.range(0, 64, 1, 64).mapInArrow(encoders, "n long").agg({"n": "sum"}).first()[0]
+    assert found.count() == len(TEXTS)
+    assert spark.range(0, 64, 1, 64).mapInArrow(encoders, "n long").agg({"n": "sum"}).first()[0] < before
+
+
 @given(st.lists(st.lists(st.integers(5, 7), max_size=25), min_size=1, max_size=4), st.integers(1, 6))
 @settings(max_examples=150, deadline=None)
 def test_interval_search_finds_every_repeated_string(parts, length):

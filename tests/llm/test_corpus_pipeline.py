@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketry.llm.mixing import word_count
@@ -58,6 +60,19 @@ def test_mixture_repeats_whole_documents(spark, docs, folder):
     assert abs(words(kept) - 1.5 * words(docs)) <= 0.02 * words(docs)
 
 
+def test_python_gets_texts_in_small_batches(spark, docs, folder):
+    """The default would hand over these 30 MB at once."""
+    corpus_pipeline.drop_contaminated(spark, docs, folder)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) <= corpus_pipeline.BATCH_BYTES + 100_000
+
+
 def test_all_stages_run_over_odd_tables(spark, folder):
     found = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     ids = [row.doc_id for row in found]
